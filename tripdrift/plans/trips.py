@@ -18,9 +18,16 @@ from ..functions import codes, time
 from ..operators import dedup, enrich
 from ..tables import read_table
 
-PICKUP = F.col("tpep_pickup_datetime")
-DROPOFF = F.col("tpep_dropoff_datetime")
-CODE = F.col("RatecodeID")
+def _pickup():
+    return F.col("tpep_pickup_datetime")
+
+
+def _dropoff():
+    return F.col("tpep_dropoff_datetime")
+
+
+def _code():
+    return F.col("RatecodeID")
 
 # Shared SQL fragments (DuckDB): whole epoch seconds, UTC calendar parts, labels.
 _EPOCH = "CAST(floor(epoch_us({c}) / 1000000.0) AS BIGINT)"
@@ -48,7 +55,7 @@ def _unique_trips(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 def trip_features(spark: SparkSession, root: str) -> DataFrame:
     """Duration, rate-code label and pickup month, year, weekday of every landed row."""
-    d = enrich.derived_columns(PICKUP, DROPOFF, CODE)
+    d = enrich.derived_columns(_pickup(), _dropoff(), _code())
     return _trips(spark, root).select(
         "trip_id", *[d[n].alias(n) for n in enrich.DERIVED_COLUMNS]
     )
@@ -76,7 +83,7 @@ FROM trip_records"""
 
 def in_list(spark: SparkSession, root: str) -> DataFrame:
     """Whether each trip's rate code is a known one; never drops a row."""
-    return _trips(spark, root).select("trip_id", codes.is_known_code(CODE).alias("known"))
+    return _trips(spark, root).select("trip_id", codes.is_known_code(_code()).alias("known"))
 
 
 IN_LIST_SQL = "SELECT trip_id, RatecodeID IN (1, 2, 3, 4, 5, 6) AS known FROM trip_records"
@@ -84,7 +91,7 @@ IN_LIST_SQL = "SELECT trip_id, RatecodeID IN (1, 2, 3, 4, 5, 6) AS known FROM tr
 
 def case_when(spark: SparkSession, root: str) -> DataFrame:
     """The rate code where it is a known one, else NULL."""
-    return _trips(spark, root).select("trip_id", codes.known_code(CODE).alias("known_code"))
+    return _trips(spark, root).select("trip_id", codes.known_code(_code()).alias("known_code"))
 
 
 CASE_WHEN_SQL = """
@@ -95,8 +102,8 @@ FROM trip_records"""
 def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
     return _trips(spark, root).select(
         "trip_id",
-        time.epoch_seconds(PICKUP).alias("pickup_epoch"),
-        time.epoch_seconds(DROPOFF).alias("dropoff_epoch"),
+        time.epoch_seconds(_pickup()).alias("pickup_epoch"),
+        time.epoch_seconds(_dropoff()).alias("dropoff_epoch"),
     )
 
 
@@ -108,7 +115,7 @@ FROM trip_records"""
 
 def trip_duration(spark: SparkSession, root: str) -> DataFrame:
     return _trips(spark, root).select(
-        "trip_id", time.duration_seconds(PICKUP, DROPOFF).alias("duration")
+        "trip_id", time.duration_seconds(_pickup(), _dropoff()).alias("duration")
     )
 
 
@@ -119,7 +126,7 @@ def map_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Rate code looked up in the literal map {1: 2, 3: 4, 5: 6}; misses give NULL."""
     return _trips(spark, root).select(
         "trip_id",
-        codes.map_lookup(codes.AS_WRITTEN_RATE_CODE_MAP, CODE).cast("int").alias("mapped"),
+        codes.map_lookup(codes.AS_WRITTEN_RATE_CODE_MAP, _code()).cast("int").alias("mapped"),
     )
 
 
@@ -130,7 +137,7 @@ FROM trip_records"""
 
 def rate_code_name(spark: SparkSession, root: str) -> DataFrame:
     return _trips(spark, root).select(
-        "trip_id", "RatecodeID", codes.rate_code_name(CODE).alias("rate_code_name")
+        "trip_id", "RatecodeID", codes.rate_code_name(_code()).alias("rate_code_name")
     )
 
 
@@ -138,21 +145,21 @@ RATE_CODE_NAME_SQL = f"SELECT trip_id, RatecodeID, {_LABEL} AS rate_code_name FR
 
 
 def pickup_month(spark: SparkSession, root: str) -> DataFrame:
-    return _trips(spark, root).select("trip_id", time.pickup_month(PICKUP).alias("month"))
+    return _trips(spark, root).select("trip_id", time.pickup_month(_pickup()).alias("month"))
 
 
 PICKUP_MONTH_SQL = f"SELECT trip_id, {_MONTH} AS month FROM trip_records"
 
 
 def pickup_year(spark: SparkSession, root: str) -> DataFrame:
-    return _trips(spark, root).select("trip_id", time.pickup_year(PICKUP).alias("year"))
+    return _trips(spark, root).select("trip_id", time.pickup_year(_pickup()).alias("year"))
 
 
 PICKUP_YEAR_SQL = f"SELECT trip_id, {_YEAR} AS year FROM trip_records"
 
 
 def pickup_weekday(spark: SparkSession, root: str) -> DataFrame:
-    return _trips(spark, root).select("trip_id", time.pickup_weekday(PICKUP).alias("weekday"))
+    return _trips(spark, root).select("trip_id", time.pickup_weekday(_pickup()).alias("weekday"))
 
 
 PICKUP_WEEKDAY_SQL = f"SELECT trip_id, {_WEEKDAY} AS weekday FROM trip_records"
@@ -182,8 +189,8 @@ TRIP_DEDUP_SQL = f"SELECT * FROM {_DEDUP}"
 def trips_by_month(spark: SparkSession, root: str) -> DataFrame:
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount")
     t = t.select(
-        time.pickup_year(PICKUP).alias("year"), time.pickup_month(PICKUP).alias("month"),
-        time.duration_seconds(PICKUP, DROPOFF).alias("duration"), "fare_amount",
+        time.pickup_year(_pickup()).alias("year"), time.pickup_month(_pickup()).alias("month"),
+        time.duration_seconds(_pickup(), _dropoff()).alias("duration"), "fare_amount",
     )
     return t.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -203,8 +210,8 @@ FROM {_DEDUP} t GROUP BY 1, 2"""
 def trips_by_weekday_rate(spark: SparkSession, root: str) -> DataFrame:
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "RatecodeID")
     t = t.select(
-        time.pickup_weekday(PICKUP).alias("weekday"),
-        codes.rate_code_name(CODE).alias("rate_code_name"),
+        time.pickup_weekday(_pickup()).alias("weekday"),
+        codes.rate_code_name(_code()).alias("rate_code_name"),
     )
     return t.groupBy("weekday", "rate_code_name").agg(F.count(F.lit(1)).alias("trips"))
 
@@ -217,8 +224,8 @@ FROM {_DEDUP} t GROUP BY 1, 2"""
 def duration_by_rate_code(spark: SparkSession, root: str) -> DataFrame:
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "tpep_dropoff_datetime", "RatecodeID")
     t = t.select(
-        codes.rate_code_name(CODE).alias("rate_code_name"),
-        time.duration_seconds(PICKUP, DROPOFF).alias("duration"),
+        codes.rate_code_name(_code()).alias("rate_code_name"),
+        time.duration_seconds(_pickup(), _dropoff()).alias("duration"),
     )
     return t.groupBy("rate_code_name").agg(
         F.count(F.lit(1)).alias("trips"),
@@ -285,8 +292,8 @@ def monthly_trip_change(spark: SparkSession, root: str) -> DataFrame:
     t = _unique_trips(spark, root, "PULocationID", "tpep_pickup_datetime")
     counts = t.groupBy(
         "PULocationID",
-        time.pickup_year(PICKUP).alias("year"),
-        time.pickup_month(PICKUP).alias("month"),
+        time.pickup_year(_pickup()).alias("year"),
+        time.pickup_month(_pickup()).alias("month"),
     ).agg(F.count(F.lit(1)).alias("trips"))
     counts = counts.withColumn("__m", F.col("year") * 12 + F.col("month") - 1)
     prev = counts.select(
@@ -321,8 +328,8 @@ def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "tpep_dropoff_datetime", "RatecodeID")
     t = t.select(
-        codes.rate_code_name(CODE).alias("rate_code_name"),
-        time.duration_seconds(PICKUP, DROPOFF).alias("duration"),
+        codes.rate_code_name(_code()).alias("rate_code_name"),
+        time.duration_seconds(_pickup(), _dropoff()).alias("duration"),
     ).where(F.col("duration").isNotNull())
     q = F.percentile_approx("duration", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = t.groupBy("rate_code_name").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
@@ -338,8 +345,8 @@ PAIRS_RSD = 0.01
 def approx_zone_pairs_per_month(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct pickup-dropoff pairs per pickup month (HyperLogLog++, 1% rsd)."""
     t = _trips(spark, root).select(
-        time.pickup_year(PICKUP).alias("year"),
-        time.pickup_month(PICKUP).alias("month"),
+        time.pickup_year(_pickup()).alias("year"),
+        time.pickup_month(_pickup()).alias("month"),
         (F.col("PULocationID").cast("bigint") * 65536 + F.col("DOLocationID")).alias("pair"),
     )
     return t.groupBy("year", "month").agg(
