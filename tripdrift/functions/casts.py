@@ -89,6 +89,36 @@ def fits(value: Column, type_name: str) -> Column:
     raise ValueError(type_name)
 
 
+# Per-value type codes for inference: numbers are ordered by width; the other
+# kinds only combine with themselves.
+TYPE_CODES = {"int": 0, "bigint": 1, "double": 2, "timestamp": 10, "boolean": 20, "string": 30}
+
+
+def type_code(value: Column) -> Column:
+    """The narrowest inference type a non-NULL text value fits, as a code of :data:`TYPE_CODES`."""
+    integer = value.rlike(INTEGER_TEXT)
+    return (
+        F.when(integer & value.try_cast("int").isNotNull(), F.lit(0))
+        .when(integer & value.try_cast("bigint").isNotNull(), F.lit(1))
+        .when(value.rlike(DOUBLE_TEXT), F.lit(2))
+        .when(inferred_timestamp(value).isNotNull(), F.lit(10))
+        .when(F.lower(value).isin("true", "false"), F.lit(20))
+        .otherwise(F.lit(30))
+    )
+
+
+def type_of_codes(lowest: Column, highest: Column) -> Column:
+    """Column type from the smallest and largest value code (NULL when no values)."""
+    return (
+        F.when(highest.isNull(), F.lit("string"))
+        .when(highest <= 2, F.element_at(F.array(F.lit("int"), F.lit("bigint"), F.lit("double")),
+                                         (highest + 1).cast("int")))
+        .when((lowest == 10) & (highest == 10), F.lit("timestamp"))
+        .when((lowest == 20) & (highest == 20), F.lit("boolean"))
+        .otherwise(F.lit("string"))
+    )
+
+
 def inferred_timestamp(value: Column) -> Column:
     """Timestamp value of text that inference accepts (space or ``T`` between date and time)."""
     return F.when(

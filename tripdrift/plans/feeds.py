@@ -18,7 +18,7 @@ from ..functions.csvtext import split_fields
 from ..operators import conform, infer
 from ..schema import TRIP_SCHEMA, ExpectedSchema, column_index, missing_required
 from ..sources import feed
-from ..tables import read_table
+from ..tables import read_table, spread
 from ..workspace import new_run_dir
 from . import feedsql as q
 
@@ -28,7 +28,7 @@ _REQUIRED = TRIP_SCHEMA.required
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_lines")
+    return spread(read_table(spark, root, "feed_lines"))
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:

@@ -238,7 +238,7 @@ def ingest_resumable(spark: SparkSession, files: DataFrame, lines: DataFrame, sc
     return True
 
 
-RESUME_CHUNK_BATCHES = 3
+RESUME_CHUNK_BATCHES = 8
 
 
 def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -270,8 +270,8 @@ def batch_enrich_load(spark: SparkSession, root: str, batch_id: int | None = Non
     schema = expected_schema(spark, root)
     files, lines = _files(spark, root), _lines(spark, root)
     if batch_id is None:
-        outcomes = batch_outcomes(files, lines, schema).where(F.col("status") == "loaded")
-        first = outcomes.join(files.select("batch_id", "arrived_at"), "batch_id").orderBy(
+        accepted = conform.locate(feed.headers(lines), schema).where(F.size("missing") == 0)
+        first = accepted.select("batch_id").join(files.select("batch_id", "arrived_at"), "batch_id").orderBy(
             "arrived_at", "batch_id").select("batch_id").limit(1).collect()
         if not first:
             raise ValueError("no batch can be loaded")
