@@ -1,27 +1,19 @@
-"""Shared fixtures: one local Spark session, the test tables, and a DuckDB comparison."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "feed_files", "feed_lines", "trip_docs", "target_columns")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from tests.helpers import data_root
 
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="tripdrift-tests-")
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
         SparkSession.builder.master("local[4]")
         .appName("tripdrift-tests")
@@ -43,53 +35,11 @@ def sf001() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
+def sf0001() -> str:
+    return os.path.join(data_root(), "sf0.001")
 
 
-def norm(v):
-    """Comparable form of a value from Spark or DuckDB."""
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return float(f"{v:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    return v
-
-
-def rows_of(values) -> list:
-    return sorted((tuple(norm(x) for x in r) for r in values), key=repr)
-
+@pytest.fixture(scope="session")
+def odd() -> str:
+    return os.path.join(data_root(), "odd")
 
-def assert_same(spark_df, con, sql: str):
-    got_cols = spark_df.columns
-    got = rows_of(spark_df.collect())
-    res = con.execute(sql)
-    want_cols = [d[0] for d in res.description]
-    want = rows_of(res.fetchall())
-    assert [c.lower() for c in got_cols] == [c.lower() for c in want_cols]
-    assert len(got) == len(want)
-    if got != want:
-        extra = [r for r in got if r not in set(want)][:5]
-        missing = [r for r in want if r not in set(got)][:5]
-        raise AssertionError(f"rows differ; spark only: {extra}; sql only: {missing}")

@@ -95,10 +95,11 @@ TYPE_CODES = {"int": 0, "bigint": 1, "double": 2, "timestamp": 10, "boolean": 20
 
 
 def type_code(value: Column) -> Column:
-    """The narrowest inference type a non-NULL text value fits, as a code of :data:`TYPE_CODES`."""
+    """The narrowest inference type a text value fits, as a code of :data:`TYPE_CODES`; NULL for NULL."""
     integer = value.rlike(INTEGER_TEXT)
     return (
-        F.when(integer & value.try_cast("int").isNotNull(), F.lit(0))
+        F.when(value.isNull(), F.lit(None).cast("int"))
+        .when(integer & value.try_cast("int").isNotNull(), F.lit(0))
         .when(integer & value.try_cast("bigint").isNotNull(), F.lit(1))
         .when(value.rlike(DOUBLE_TEXT), F.lit(2))
         .when(inferred_timestamp(value).isNotNull(), F.lit(10))

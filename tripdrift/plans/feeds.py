@@ -73,7 +73,7 @@ CSV_INFER_SCHEMA_SQL = f"""
 WITH {q.PRELUDE},
 vv AS (SELECT r.batch_id, p.position, r.vals[p.position] AS v FROM rc r JOIN hp p USING (batch_id)),
 ft AS (SELECT batch_id, position, count(v) AS n,
-       {", ".join(f"bool_and({_fit_sql(t)}) AS f_{t}" for t in casts.INFERENCE_ORDER)}
+       {", ".join(f"bool_and(CASE WHEN v IS NOT NULL THEN {_fit_sql(t)} END) AS f_{t}" for t in casts.INFERENCE_ORDER)}
        FROM vv GROUP BY 1, 2)
 SELECT p.batch_id, CAST(p.position AS INTEGER) AS position, p.column_name,
        CASE WHEN coalesce(n, 0) = 0 THEN 'string'
@@ -206,7 +206,7 @@ SCHEMA_DRIFT_REPORT_SQL = f"""
 WITH {q.PRELUDE},
 vv AS (SELECT r.batch_id, p.position, r.vals[p.position] AS v FROM rc r JOIN hp p USING (batch_id)),
 ft AS (SELECT batch_id, position, count(v) AS n,
-       {", ".join(f"bool_and({_fit_sql(t)}) AS f_{t}" for t in casts.INFERENCE_ORDER)}
+       {", ".join(f"bool_and(CASE WHEN v IS NOT NULL THEN {_fit_sql(t)} END) AS f_{t}" for t in casts.INFERENCE_ORDER)}
        FROM vv GROUP BY 1, 2),
 it AS (SELECT p.batch_id, p.position, p.column_name,
        CASE WHEN coalesce(n, 0) = 0 THEN 'string'
