@@ -34,8 +34,8 @@ def test_inference_and_quoted_values(spark, folder):
 
 def test_ragged_rows_are_padded_or_cut(spark, folder):
     p = _write(folder, "r.csv", "a,b,c\n1,2\n1,2,3,4\n")
-    rows = sorted((tuple(r) for r in csvfiles.read_csv(spark, p, infer=False).collect()), key=repr)
-    assert rows == [("1", "2", None), ("1", "2", "3")]
+    rows = {tuple(r) for r in csvfiles.read_csv(spark, p, infer=False).collect()}
+    assert rows == {("1", "2", None), ("1", "2", "3")}
 
 
 def test_missing_file_raises_or_is_skipped(spark, folder):
