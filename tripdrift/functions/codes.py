@@ -19,8 +19,8 @@ RATE_CODE_LABELS = {
 
 KNOWN_RATE_CODES = tuple(RATE_CODE_LABELS)
 
-# The literal map of the original enrichment job, which paired up the codes
-# themselves instead of codes with labels: {1: 2, 3: 4, 5: 6}.
+# A literal map from codes to codes, {1: 2, 3: 4, 5: 6}: the map that results when
+# only the codes of the label table are paired up, kept as the literal-map example.
 AS_WRITTEN_RATE_CODE_MAP = {1: 2, 3: 4, 5: 6}
 
 
