@@ -35,19 +35,16 @@ _REQUIRED = TRIP_SCHEMA.required
 
 # ---- outcomes -------------------------------------------------------------------
 
-def batch_outcomes(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) -> DataFrame:
-    """One row per listed batch: batch_id, status, missing, rows.
+def batch_status(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) -> DataFrame:
+    """One row per listed batch: batch_id, status, missing; decided from headers alone.
 
     ``unreadable``: no lines and a listed size that is unknown or above zero.
     ``rejected``: a required column is missing; an empty file (no lines, size 0)
-    is rejected with every required column missing.  ``loaded``: the rest, with
-    rows = its non-blank data lines (a header-only batch loads 0 rows).
+    is rejected with every required column missing.  ``loaded``: the rest.
     """
     layouts = conform.locate(feed.headers(lines), schema).select("batch_id", "missing")
-    counts = feed.records(lines).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     j = files.select("batch_id", "byte_size").join(
-        layouts.withColumn("__has_lines", F.lit(True)), "batch_id", "left"
-    ).join(counts, "batch_id", "left")
+        layouts.withColumn("__has_lines", F.lit(True)), "batch_id", "left")
     all_required = F.array(*[F.lit(n) for n in schema.required]).cast("array<string>")
     has = F.col("__has_lines").isNotNull()
     status = (
@@ -59,9 +56,14 @@ def batch_outcomes(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) -
     missing = (F.when(~has & (F.col("byte_size") == 0), all_required)
                .when(has, F.col("missing"))
                .otherwise(F.array().cast("array<string>")))
-    return j.select(
-        "batch_id", status.alias("status"), missing.alias("missing"),
-    ).join(counts, "batch_id", "left").select(
+    return j.select("batch_id", status.alias("status"), missing.alias("missing"))
+
+
+def batch_outcomes(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) -> DataFrame:
+    """:func:`batch_status` plus rows: the non-blank data lines a loaded batch stores
+    (a header-only batch loads 0 rows; other statuses store 0)."""
+    counts = feed.records(lines).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    return batch_status(files, lines, schema).join(counts, "batch_id", "left").select(
         "batch_id", "status", "missing",
         F.when(F.col("status") == "loaded", F.coalesce(F.col("n"), F.lit(0)))
         .otherwise(F.lit(0)).cast("bigint").alias("rows"),
@@ -167,8 +169,8 @@ def evolving_ingest(spark: SparkSession, root: str) -> DataFrame:
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "evolving_ingest")
     lines = _lines(spark, root)
-    outcomes = batch_outcomes(_files(spark, root), lines, schema)
-    _write_table(outcomes.where(F.col("status") != "loaded"), f"{target}/failed")
+    status = batch_status(_files(spark, root), lines, schema)
+    _write_table(status.where(F.col("status") != "loaded"), f"{target}/failed")
     load_batches(spark, lines, schema, f"{target}/collection")
     return _stored_trips(spark, f"{target}/collection", schema)
 

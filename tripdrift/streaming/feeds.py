@@ -40,8 +40,10 @@ def start_feed_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame
     ``<target>/outcomes`` and the running per-feed audit to ``<target>/audit``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("batch_id", "feed", "byte_size")
-        mine = lines.join(arrived.select("batch_id"), "batch_id", "left_semi")
+        # The arriving deliveries and their lines feed several writes; keep them
+        # for the micro-batch (bounded by the trigger's file limit).
+        arrived = batch.select("batch_id", "feed", "byte_size").persist()
+        mine = lines.join(arrived.select("batch_id"), "batch_id", "left_semi").persist()
         outcomes = batch_outcomes(arrived, mine, schema)
         load_batches(spark, mine, schema, f"{target}/collection", replace=True)
         (outcomes.join(arrived.select("batch_id", "feed"), "batch_id")
@@ -51,5 +53,7 @@ def start_feed_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame
         log = spark.read.parquet(f"{target}/outcomes")
         feed_audit(log.drop("feed"), log.select("batch_id", "feed")).write.mode("overwrite").parquet(
             f"{target}/audit")
+        mine.unpersist()
+        arrived.unpersist()
 
     return sinks.start_batches(manifest, handle, checkpoint, **trigger)
