@@ -70,12 +70,6 @@ def batch_outcomes(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) -
     )
 
 
-def _arrival_order(files: DataFrame) -> list[int]:
-    """Listed batch ids in arrival order (ties by batch_id): manifest metadata, one id per file."""
-    return [r["batch_id"] for r in files.select("batch_id", "arrived_at")
-            .orderBy("arrived_at", "batch_id").collect()]
-
-
 # ---- typed tables ---------------------------------------------------------------
 
 def _write_table(df: DataFrame, path: str, partition: str | None = None) -> None:
@@ -209,35 +203,46 @@ SELECT f.batch_id,
 FROM feed_files f LEFT JOIN h USING (batch_id) LEFT JOIN n USING (batch_id)"""
 
 
+def _committed(spark: SparkSession, log: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(log).select("batch_id")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return None
+
+
 def ingest_resumable(spark: SparkSession, files: DataFrame, lines: DataFrame, schema: ExpectedSchema,
                      target: str, chunk_batches: int = 8, max_chunks: int | None = None) -> bool:
     """Restartable load of all listed batches into the collection at ``<target>/collection``.
 
-    Batches are taken in arrival order, ``chunk_batches`` per job.  After a
-    chunk's documents are written (a dynamic overwrite of exactly those
-    batches' partitions) the chunk's batch ids are appended to the commit log
-    ``<target>/committed``.  A restart skips committed batches; a chunk cut
-    short before its log entry is written again and replaces whatever part of
-    it reached storage, so every batch ends up stored exactly once.
+    Each step takes the ``chunk_batches`` earliest-arrived batches not yet in
+    the commit log ``<target>/committed`` (a distributed top-k; only those ids
+    reach the driver), writes their documents as a dynamic overwrite of exactly
+    their partitions, then appends their ids to the commit log.  A restart skips
+    committed batches; a chunk cut short before its log entry is written again
+    and replaces whatever part of it reached storage, so every batch ends up
+    stored exactly once.
 
     ``max_chunks`` bounds the work of one run.  Returns True when no listed
     batch is left uncommitted.
     """
     log = f"{target}/committed"
-    try:
-        done = {r["batch_id"] for r in spark.read.parquet(log).select("batch_id").distinct().collect()}
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        done = set()
-    pending = [b for b in _arrival_order(files) if b not in done]
-    chunks = [pending[i:i + chunk_batches] for i in range(0, len(pending), chunk_batches)]
-    for n, chunk in enumerate(chunks):
-        if max_chunks is not None and n >= max_chunks:
+    done_chunks = 0
+    while True:
+        committed = _committed(spark, log)
+        pending = files.select("batch_id", "arrived_at")
+        if committed is not None:
+            pending = pending.join(committed, "batch_id", "left_anti")
+        chunk = [r["batch_id"] for r in
+                 pending.orderBy("arrived_at", "batch_id").limit(chunk_batches).collect()]
+        if not chunk:
+            return True
+        if max_chunks is not None and done_chunks >= max_chunks:
             return False
         load_batches(spark, lines, schema, f"{target}/collection", chunk, replace=True)
         spark.createDataFrame([(b,) for b in chunk], "batch_id bigint").write.mode("append").parquet(log)
-    return True
+        done_chunks += 1
 
 
 RESUME_CHUNK_BATCHES = 8
