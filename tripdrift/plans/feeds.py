@@ -525,3 +525,39 @@ SELECT acc.batch_id, fm.file_month, count(p.batch_id) AS rows,
        count(*) FILTER (WHERE p.pickup < CAST(fm.file_month AS TIMESTAMP) AT TIME ZONE 'UTC') AS late_rows,
        count(*) FILTER (WHERE p.batch_id IS NOT NULL AND p.pickup IS NULL) AS unparsed
 FROM acc JOIN fm USING (batch_id) LEFT JOIN p USING (batch_id) GROUP BY 1, 2"""
+
+
+# ---- delivery timeliness ----------------------------------------------------------------
+
+SECONDS_PER_DAY = 86400.0
+
+
+def delivery_lag_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: deliveries listed, deliveries received (with lines), and how many days after
+    the end of the covered month files arrive (mean and max over files with a month in their name).
+
+    Used to choose how late a stream of deliveries may run before a month is closed.
+    """
+    files = _files(spark, root).select("batch_id", "feed", "arrived_at", "file_path")
+    received = feed.batches_with_lines(_lines(spark, root)).withColumn("__received", F.lit(1))
+    month_end = F.add_months(file_month(F.col("file_path")), 1)
+    lag = (F.unix_micros("arrived_at") / 1e6 - F.unix_date(month_end) * SECONDS_PER_DAY) / SECONDS_PER_DAY
+    j = files.join(received, "batch_id", "left").select("feed", "__received", lag.alias("lag"))
+    return j.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count("__received").alias("received"),
+        F.avg("lag").alias("mean_lag_days"),
+        F.max("lag").alias("max_lag_days"),
+    )
+
+
+DELIVERY_LAG_REPORT_SQL = """
+WITH f AS (SELECT batch_id, feed, arrived_at,
+           make_date(CAST(nullif(regexp_extract(file_path, 'trips_([0-9]{4})-([0-9]{2})_[^/]*$', 1), '') AS INTEGER),
+                     CAST(nullif(regexp_extract(file_path, 'trips_([0-9]{4})-([0-9]{2})_[^/]*$', 2), '') AS INTEGER), 1) AS m
+           FROM feed_files),
+r AS (SELECT DISTINCT batch_id FROM feed_lines)
+SELECT f.feed, count(*) AS deliveries, count(r.batch_id) AS received,
+       avg((epoch(f.arrived_at) - epoch(CAST(f.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC')) / 86400.0) AS mean_lag_days,
+       max((epoch(f.arrived_at) - epoch(CAST(f.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC')) / 86400.0) AS max_lag_days
+FROM f LEFT JOIN r USING (batch_id) GROUP BY f.feed"""

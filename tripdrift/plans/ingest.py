@@ -384,3 +384,41 @@ SELECT 'collection', doc_id, {typed} FROM (SELECT doc_id, {docsql.CLEAN} AS d FR
 
 
 ALL_TRIPS_UNION_SQL = _all_trips_union_sql()
+
+
+def feed_landed_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup month: distinct landed trips against trip rows delivered in the feed.
+
+    Every accepted delivery counts, re-deliveries included, so a month whose
+    feed rows run far above its landed trips points at doubled deliveries and
+    one far below at lost ones.  Rows whose pickup does not parse are left out.
+    """
+    from ..functions import time as ftime
+    schema = expected_schema(spark, root)
+    landed = read_table(spark, root, "trip_records").select("trip_id", "tpep_pickup_datetime")
+    landed = landed.dropDuplicates(["trip_id"])
+    p = F.col("tpep_pickup_datetime")
+    by_landed = landed.groupBy(ftime.pickup_year(p).alias("year"), ftime.pickup_month(p).alias("month")).agg(
+        F.count(F.lit(1)).alias("landed_trips"))
+    fed = conform.conformed_rows(_lines(spark, root), schema).where(p.isNotNull())
+    by_feed = fed.groupBy(ftime.pickup_year(p).alias("year"), ftime.pickup_month(p).alias("month")).agg(
+        F.count(F.lit(1)).alias("feed_rows"))
+    j = by_landed.join(by_feed, ["year", "month"], "full")
+    landed_n = F.coalesce(F.col("landed_trips"), F.lit(0))
+    feed_n = F.coalesce(F.col("feed_rows"), F.lit(0))
+    return j.select("year", "month", landed_n.alias("landed_trips"), feed_n.alias("feed_rows"),
+                    (feed_n - landed_n).alias("difference"))
+
+
+FEED_LANDED_RECONCILE_SQL = f"""
+WITH l AS (SELECT CAST(year(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS year,
+                  CAST(month(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS month,
+                  count(DISTINCT trip_id) AS landed_trips FROM trip_records GROUP BY 1, 2),
+c AS ({CONFORMED_INGEST_SQL}),
+f AS (SELECT CAST(year(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS year,
+             CAST(month(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS month,
+             count(*) AS feed_rows FROM c WHERE tpep_pickup_datetime IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(l.year, f.year) AS year, coalesce(l.month, f.month) AS month,
+       coalesce(l.landed_trips, 0) AS landed_trips, coalesce(f.feed_rows, 0) AS feed_rows,
+       coalesce(f.feed_rows, 0) - coalesce(l.landed_trips, 0) AS difference
+FROM l FULL JOIN f ON l.year = f.year AND l.month = f.month"""
