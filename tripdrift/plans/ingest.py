@@ -331,7 +331,7 @@ def replace_by_path(files: DataFrame, lines: DataFrame, schema: ExpectedSchema,
             F.col("arrived_at").desc(), F.col("batch_id").desc())))
     winners = ranked.where("__r = 1").select("batch_id", "file_path")
     rows = conform.conformed_rows(lines, schema).join(winners, "batch_id")
-    (rows.select("file_path", "batch_id", "line_no", *schema.names)
+    (rows.select("file_path", "batch_id", "line_no", *schema.names).hint("rebalance", "file_path")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_path").parquet(target))
 

@@ -41,9 +41,12 @@ def start_feed_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The arriving deliveries and their lines feed several writes; keep them
-        # for the micro-batch (bounded by the trigger's file limit).
+        # for the micro-batch.  The ids of the arriving deliveries are bounded by
+        # the trigger's file limit; filtering on them lets the scan of the
+        # delivered text skip row groups and partitions of other batches.
         arrived = batch.select("batch_id", "feed", "byte_size").persist()
-        mine = lines.join(arrived.select("batch_id"), "batch_id", "left_semi").persist()
+        ids = [r["batch_id"] for r in arrived.select("batch_id").collect()]
+        mine = lines.where(F.col("batch_id").isin(ids)).persist()
         outcomes = batch_outcomes(arrived, mine, schema)
         load_batches(spark, mine, schema, f"{target}/collection", replace=True)
         (outcomes.join(arrived.select("batch_id", "feed"), "batch_id")
