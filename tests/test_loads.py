@@ -167,3 +167,12 @@ def test_ragged_and_scan(spark):
     scan = feeds.csv_scan(spark, root).where("batch_id = 2 and line_no = 3").orderBy("position").collect()
     assert [r["value"] for r in scan[:3]] == ["1", "2", None] and len(scan) == 20
     assert scan[0]["column_name"] == "tpep_dropoff_datetime"
+
+
+def test_first_of_names_differing_in_case_wins(spark):
+    head = HEAD + ",Airport_fee"
+    files = [(1, "inbound/a/2024/01/trips_2024-01_0001.csv", "a", "2024-02-01 00:00:00", None)]
+    root = write_feed(spark, files, {1: [head, ROW1.rsplit(",", 1)[0] + ",7,9"]})
+    conformed = ingest.conformed_ingest(spark, root).first()
+    stored = ingest.evolving_ingest(spark, root).first()
+    assert conformed["airport_fee"] == 7.0 and stored["airport_fee"] == 7.0
