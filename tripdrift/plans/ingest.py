@@ -19,12 +19,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions import time as ftime
 from ..operators import conform, enrich, feeddocs
 from ..operators.conform import MissingColumnsError
 from ..schema import TRIP_SCHEMA, ExpectedSchema
 from ..sources import collection, feed
 from ..tables import read_table
 from ..workspace import new_run_dir
+from . import docsql, documents
 from . import feedsql as q
 from .feeds import _files, _lines, expected_schema
 
@@ -348,7 +350,6 @@ SELECT w.file_path, c.* FROM ({CONFORMED_INGEST_SQL}) c JOIN w USING (batch_id)"
 
 def all_trips_union(spark: SparkSession, root: str) -> DataFrame:
     """Landed trips, conformed feed rows and collection documents as one typed set tagged by source."""
-    from .documents import read_typed
     schema = expected_schema(spark, root)
     cols = list(_UNION_COLS)
     types = {c.name: c.type_name for c in schema.columns}
@@ -360,7 +361,7 @@ def all_trips_union(spark: SparkSession, root: str) -> DataFrame:
         F.concat(F.col("batch_id").cast("string"), F.lit(":"), F.col("line_no").cast("string")).alias("ref"),
         *cols)
     wanted = tuple((c, types[c]) for c in cols)
-    docs = read_typed(read_table(spark, root, "trip_docs"), ("doc_id",), wanted).select(
+    docs = documents.read_typed(read_table(spark, root, "trip_docs"), ("doc_id",), wanted).select(
         F.lit("collection").alias("source"), F.col("doc_id").alias("ref"), *cols)
     return landed.unionByName(fed).unionByName(docs)
 
@@ -371,7 +372,6 @@ _UNION_COLS = ("VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "pas
 
 
 def _all_trips_union_sql() -> str:
-    from . import docsql
     cols = ", ".join(f'"{c}"' for c in _UNION_COLS)
     typed = ", ".join(f'{docsql.typed("d", c, _TYPES[c])} AS "{c}"' for c in _UNION_COLS)
     return f"""
@@ -393,7 +393,6 @@ def feed_landed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     feed rows run far above its landed trips points at doubled deliveries and
     one far below at lost ones.  Rows whose pickup does not parse are left out.
     """
-    from ..functions import time as ftime
     schema = expected_schema(spark, root)
     landed = read_table(spark, root, "trip_records").select("trip_id", "tpep_pickup_datetime")
     landed = landed.dropDuplicates(["trip_id"])
