@@ -13,6 +13,7 @@ from tripdrift.schema import TRIP_SCHEMA
 from tripdrift.sources import collection, csvfiles
 
 
+# The CSV files below are made up for the tests.
 def _write(folder, name, text):
     path = os.path.join(folder, name)
     with open(path, "w", encoding="utf-8") as f:

@@ -11,6 +11,8 @@ from tests.helpers import write_feed
 from tripdrift.plans import feeds, ingest
 from tripdrift.sources import collection
 
+# Made-up deliveries for the test: two trips, written with blank, repeated, ragged
+# and badly typed lines, a byte-order mark, carriage returns and a reordered header.
 HEAD = ("VendorID,tpep_pickup_datetime,tpep_dropoff_datetime,passenger_count,trip_distance,RatecodeID,"
         "store_and_fwd_flag,PULocationID,DOLocationID,payment_type,fare_amount,extra,mta_tax,tip_amount,"
         "tolls_amount,improvement_surcharge,total_amount,congestion_surcharge,airport_fee")

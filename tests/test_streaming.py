@@ -14,6 +14,7 @@ TRIP_SCHEMA = ("trip_id bigint, tpep_pickup_datetime timestamp, tpep_dropoff_dat
                "RatecodeID int, loaded_at timestamp")
 
 
+# Trips and documents in these tests are made up.
 def _trips(spark, rows, folder):
     spark.createDataFrame(rows, TRIP_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
 
