@@ -2,11 +2,15 @@
 
 Fields are separated by commas.  A field that starts with a double quote runs
 to its closing quote, may contain commas, reads a doubled quote as one and
-loses its enclosing quotes.  The split is done by one regular expression that
-matches every field followed by its comma (a comma is appended to the line), so
-the matches tile the whole line and the field count is the number of matches.
-Possessive quantifiers keep the match linear even for notes thousands of
-characters long.
+loses its enclosing quotes.  A line without any quote is split on commas.  A
+line with quotes is split by one regular expression that matches every field
+followed by its comma (a comma is appended to the line), so the matches tile the
+whole line and the field count is the number of matches; possessive quantifiers
+keep the match linear even for notes thousands of characters long.
+
+Splitting keeps the raw field texts.  Unquoting and the empty-to-NULL rule are
+applied by :func:`field_value` to the fields a job actually reads, as plain
+scalar expressions inside generated code.
 """
 
 from __future__ import annotations
@@ -19,9 +23,10 @@ FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 def split_fields(text: Column) -> Column:
     """Raw field texts of a line, quotes still in place; a blank line is one empty field."""
-    return F.when(text == "", F.array(F.lit(""))).otherwise(
-        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1)
-    )
+    return F.when(
+        F.instr(text, '"') > 0,
+        F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(FIELD_PATTERN), 1),
+    ).otherwise(F.split(text, ",", -1))
 
 
 def unquote(field: Column) -> Column:
@@ -31,9 +36,14 @@ def unquote(field: Column) -> Column:
     return F.when(quoted, stripped).otherwise(field)
 
 
+def field_value(raw: Column) -> Column:
+    """The value of one raw field: unquoted, NULL when empty."""
+    return F.nullif(unquote(raw), F.lit(""))
+
+
 def field_values(text: Column) -> Column:
-    """Values of a data line: unquoted field texts, empty ones as NULL."""
-    return F.transform(split_fields(text), lambda f: F.nullif(unquote(f), F.lit("")))
+    """All values of a data line: unquoted field texts, empty ones as NULL."""
+    return F.transform(split_fields(text), field_value)
 
 
 def header_names(text: Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import casts, time
-from ..functions.csvtext import split_fields
+from ..functions.csvtext import field_value, split_fields
 from ..operators import conform, infer
 from ..schema import TRIP_SCHEMA, ExpectedSchema, column_index, missing_required
 from ..sources import feed
@@ -128,7 +128,9 @@ RAW_VIEW = "feed_rows"
 def temp_view(spark: SparkSession, root: str, view: str = RAW_VIEW) -> DataFrame:
     """Register the raw rows of all batches as a SQL view and count each batch's rows through it."""
     lines = _lines(spark, root)
-    feed.records(lines).select("batch_id", "line_no", "vals").createOrReplaceTempView(view)
+    feed.records(lines).select(
+        "batch_id", "line_no", F.transform("vals", field_value).alias("vals")
+    ).createOrReplaceTempView(view)
     feed.headers(lines).createOrReplaceTempView(view + "_headers")
     return spark.sql(
         f"SELECT h.batch_id, count(r.line_no) AS rows FROM {view}_headers h "

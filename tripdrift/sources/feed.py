@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.csvtext import field_values, header_names
+from ..functions.csvtext import field_value, header_names, split_fields
 
 BOM = "\ufeff"
 
@@ -45,17 +45,20 @@ def batches_with_lines(lines: DataFrame) -> DataFrame:
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """Non-blank data lines: batch_id, line_no, text, fields (raw count of fields), vals."""
+    """Non-blank data lines: batch_id, line_no, text, vals (the raw field texts).
+
+    Read values with :func:`value_at`, which unquotes and turns empty fields to NULL.
+    """
     data = line_text(lines.where(F.col("line_no") > 0)).where(F.col("text") != "")
     return data.select(
         "batch_id", "line_no", "text",
-        field_values(F.col("text")).alias("vals"),
+        split_fields(F.col("text")).alias("vals"),
     )
 
 
 def value_at(vals: F.Column, index: F.Column) -> F.Column:
-    """1-based field value; NULL where the index is NULL, 0 or past the line's end."""
-    return F.when(index > 0, F.try_element_at(vals, index))
+    """1-based field value; NULL where the index is NULL, 0 or past the line's end, or empty."""
+    return F.when(index > 0, field_value(F.try_element_at(vals, index)))
 
 
 def scan_long(lines: DataFrame) -> DataFrame:
