@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.ingest import batch_outcomes, load_batches
 from ..schema import ExpectedSchema
+from ..tables import spread
 from . import sinks
 
 MICRO_BATCH = "_micro_batch"
@@ -46,7 +47,7 @@ def start_feed_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame
         # delivered text skip row groups and partitions of other batches.
         arrived = batch.select("batch_id", "feed", "byte_size").persist()
         ids = [r["batch_id"] for r in arrived.select("batch_id").collect()]
-        mine = lines.where(F.col("batch_id").isin(ids)).persist()
+        mine = spread(lines.where(F.col("batch_id").isin(ids))).persist()
         outcomes = batch_outcomes(arrived, mine, schema)
         load_batches(spark, mine, schema, f"{target}/collection", replace=True)
         (outcomes.join(arrived.select("batch_id", "feed"), "batch_id")
