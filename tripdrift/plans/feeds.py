@@ -563,3 +563,28 @@ SELECT f.feed, count(*) AS deliveries, count(r.batch_id) AS received,
        avg((epoch(f.arrived_at) - epoch(CAST(f.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC')) / 86400.0) AS mean_lag_days,
        max((epoch(f.arrived_at) - epoch(CAST(f.m + INTERVAL 1 MONTH AS TIMESTAMP) AT TIME ZONE 'UTC')) / 86400.0) AS max_lag_days
 FROM f LEFT JOIN r USING (batch_id) GROUP BY f.feed"""
+
+
+def feed_drift_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and column: in how many of the feed's deliveries the column arrived as
+    expected, with another type, unexpected (added) or not at all (removed).
+
+    Built on :func:`schema_drift_report`; shows which fleet's exports drift and how.
+    """
+    drift = schema_drift_report(spark, root)
+    files = _files(spark, root).select("batch_id", "feed")
+    j = drift.join(files, "batch_id")
+    return j.groupBy("feed", "column_name").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        *[F.count(F.when(F.col("change") == c, 1)).alias(c) for c in ("same", "type_changed", "added", "removed")],
+    )
+
+
+FEED_DRIFT_SUMMARY_SQL = f"""
+WITH d AS ({SCHEMA_DRIFT_REPORT_SQL})
+SELECT f.feed, d.column_name, count(*) AS deliveries,
+       count(*) FILTER (WHERE change = 'same') AS same,
+       count(*) FILTER (WHERE change = 'type_changed') AS type_changed,
+       count(*) FILTER (WHERE change = 'added') AS added,
+       count(*) FILTER (WHERE change = 'removed') AS removed
+FROM d JOIN feed_files f USING (batch_id) GROUP BY 1, 2"""
