@@ -269,23 +269,33 @@ SELECT batch_id, count(*) AS rows FROM rc JOIN acc USING (batch_id) GROUP BY 1""
 
 
 def batch_enrich_load(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
-    """Load one delivered batch into the trip collection: require the key columns, add the
+    """Load delivered batches into the trip collection: require the key columns, add the
     derived fields, append, and return the stored rows of that append.
 
-    Without ``batch_id`` the earliest-arrived accepted batch is loaded.  A batch
-    lacking a required column raises :class:`MissingColumnsError` naming them
-    and stores nothing.  Appending the same batch again stores it again.
+    With ``batch_id`` that one batch is loaded, and a batch lacking a required
+    column raises :class:`MissingColumnsError` naming them, storing nothing.
+    Without it every accepted batch is loaded in one append, each into its own
+    partition.  Appending the same batch again stores it again.
     """
     schema = expected_schema(spark, root)
-    files, lines = _files(spark, root), _lines(spark, root)
-    if batch_id is None:
-        accepted = conform.locate(feed.headers(lines), schema).where(F.size("missing") == 0)
-        first = accepted.select("batch_id").join(files.select("batch_id", "arrived_at"), "batch_id").orderBy(
-            "arrived_at", "batch_id").select("batch_id").limit(1).collect()
-        if not first:
-            raise ValueError("no batch can be loaded")
-        batch_id = first[0]["batch_id"]
-    return append_batch(spark, lines, schema, batch_id, new_run_dir(spark, "batch_enrich_load"))
+    lines = _lines(spark, root)
+    target = new_run_dir(spark, "batch_enrich_load")
+    if batch_id is not None:
+        return append_batch(spark, lines, schema, batch_id, target)
+    return _append_and_read(spark, lines, schema, target)
+
+
+def _append_and_read(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema, target: str) -> DataFrame:
+    """Append the accepted batches among ``lines`` and return the rows this append stored."""
+    load = uuid.uuid4().hex
+    layouts = feeddocs.batch_layouts(lines, schema)
+    docs = feeddocs.feed_documents(lines, schema, layouts).withColumns({
+        collection.BATCH: F.col("batch_id").cast("string"), "_load": F.lit(load)})
+    collection.append(docs, target)
+    stored = collection.read_collection(spark, target).where(F.col("_load") == load)
+    trips = feeddocs.documents_as_trips(stored, schema)
+    return trips.select("batch_id", "line_no", "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                        "RatecodeID", *enrich.DERIVED_COLUMNS)
 
 
 def append_batch(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema, batch_id: int,
@@ -299,15 +309,13 @@ def append_batch(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema,
     missing = [n for n in schema.required if n.lower() not in names]
     if missing:
         raise MissingColumnsError(missing)
-    load = uuid.uuid4().hex
-    layouts = feeddocs.batch_layouts(one, schema)
-    docs = feeddocs.feed_documents(one, schema, layouts).withColumns({
-        collection.BATCH: F.lit(str(batch_id)), "_load": F.lit(load)})
-    collection.append(docs, target)
-    stored = collection.read_collection(spark, target).where(F.col("_load") == load)
-    trips = feeddocs.documents_as_trips(stored, schema)
-    return trips.select("batch_id", "line_no", "tpep_pickup_datetime", "tpep_dropoff_datetime",
-                        "RatecodeID", *enrich.DERIVED_COLUMNS)
+    return _append_and_read(spark, one, schema, target)
+
+
+BATCH_ENRICH_LOAD_SQL = f"""
+SELECT batch_id, line_no, tpep_pickup_datetime, tpep_dropoff_datetime, RatecodeID,
+       duration, rate_code_name, month, year, weekday
+FROM ({EVOLVING_INGEST_SQL})"""
 
 
 def redelivery_replace_load(spark: SparkSession, root: str) -> DataFrame:
