@@ -40,11 +40,13 @@ SPARK_TYPES = {"int": "int", "bigint": "bigint", "double": "double",
 
 
 def text_to_int(text: Column) -> Column:
+    """Delivered text as an int by the expected-type rule, else NULL."""
     t = F.trim(text)
     return F.when(t.rlike(INT_TEXT), F.regexp_extract(t, r"^([+-]?[0-9]+)", 1).try_cast("int"))
 
 
 def text_to_double(text: Column) -> Column:
+    """Delivered text as a double by the expected-type rule, else NULL."""
     t = F.trim(text)
     return F.when(t.rlike(DOUBLE_TEXT), t.try_cast("double"))
 

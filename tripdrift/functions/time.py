@@ -29,10 +29,12 @@ def utc_date(ts: Column) -> Column:
 
 
 def pickup_month(ts: Column) -> Column:
+    """Calendar month (1-12) in UTC."""
     return F.month(utc_date(ts))
 
 
 def pickup_year(ts: Column) -> Column:
+    """Calendar year in UTC."""
     return F.year(utc_date(ts))
 
 

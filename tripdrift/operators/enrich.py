@@ -50,12 +50,14 @@ def parse_timestamp(df: DataFrame, name: str) -> DataFrame:
 
 
 def with_duration(df: DataFrame, cols: TripColumns = TRIP) -> DataFrame:
+    """Append ``duration``: whole epoch seconds of dropoff minus those of pickup."""
     return df.withColumn(
         "duration", time.duration_seconds(F.col(cols.pickup), F.col(cols.dropoff))
     )
 
 
 def with_rate_code_name(df: DataFrame, cols: TripColumns = TRIP) -> DataFrame:
+    """Append ``rate_code_name``, the label of the rate code."""
     return df.withColumn("rate_code_name", codes.rate_code_name(F.col(cols.rate_code)))
 
 

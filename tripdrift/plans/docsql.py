@@ -17,10 +17,12 @@ KIND = ("CASE {t} WHEN 'NULL' THEN 'null' WHEN 'BIGINT' THEN 'integer' WHEN 'UBI
 
 
 def path(name: str) -> str:
+    """JSON path of a top-level field."""
     return f"'$.\"{name}\"'"
 
 
 def typed(d: str, name: str, type_name: str) -> str:
+    """SQL reading field ``name`` of JSON ``d`` as ``type_name`` by the document typing rules."""
     p = path(name)
     t = f"json_type({d}, {p})"
     s = f"json_extract_string({d}, {p})"

@@ -36,6 +36,7 @@ def _files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expected_schema(spark: SparkSession, root: str) -> ExpectedSchema:
+    """The expected trip schema, read from the ``target_columns`` table."""
     return ExpectedSchema.from_table(read_table(spark, root, "target_columns"))
 
 

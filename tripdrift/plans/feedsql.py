@@ -11,6 +11,7 @@ FIELD_RE = r'("(?:[^"]|"")*"|[^,]*),'
 
 
 def unq(f: str) -> str:
+    """SQL unquoting one raw field."""
     return (f"(CASE WHEN length({f}) >= 2 AND starts_with({f}, '\"') AND ends_with({f}, '\"') "
             f"THEN replace({f}[2:length({f}) - 1], '\"\"', '\"') ELSE {f} END)")
 
@@ -22,6 +23,7 @@ INFER_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 
 
 def cast_sql(v: str, type_name: str) -> str:
+    """SQL casting delivered text to an expected type."""
     if type_name == "int":
         return (f"(CASE WHEN regexp_matches(trim({v}), '{INT_RE}') THEN "
                 f"TRY_CAST(regexp_extract(trim({v}), '^([+-]?[0-9]+)', 1) AS INTEGER) END)")
@@ -67,6 +69,7 @@ def target_text(columns: list[str]) -> str:
 
 
 def missing_sql(required: list[str]) -> str:
+    """SQL list of required names a header lacks."""
     arr = "[" + ", ".join(f"'{r}'" for r in sorted(required)) + "]"
     return (f"list_filter({arr}, lambda r: NOT list_contains("
             f"list_transform(columns, lambda c: lower(c)), lower(r)))")

@@ -104,6 +104,7 @@ FROM tx JOIN acc USING (batch_id)"""
 
 
 def enriched_rows(lines: DataFrame, schema: ExpectedSchema) -> DataFrame:
+    """Conformed rows of every accepted batch with the five derived trip features."""
     rows = conform.conformed_rows(lines, schema)
     d = enrich.derived_columns(F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime"),
                                F.col("RatecodeID"))

@@ -100,6 +100,7 @@ FROM trip_records"""
 
 
 def epoch_seconds(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup and dropoff as whole seconds since the epoch, fractions dropped."""
     return _trips(spark, root).select(
         "trip_id",
         time.epoch_seconds(_pickup()).alias("pickup_epoch"),
@@ -114,6 +115,7 @@ FROM trip_records"""
 
 
 def trip_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed row's duration: whole epoch seconds of dropoff minus those of pickup."""
     return _trips(spark, root).select(
         "trip_id", time.duration_seconds(_pickup(), _dropoff()).alias("duration")
     )
@@ -136,6 +138,7 @@ FROM trip_records"""
 
 
 def rate_code_name(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed row's rate code and its label; unknown or missing codes get NULL."""
     return _trips(spark, root).select(
         "trip_id", "RatecodeID", codes.rate_code_name(_code()).alias("rate_code_name")
     )
@@ -145,6 +148,7 @@ RATE_CODE_NAME_SQL = f"SELECT trip_id, RatecodeID, {_LABEL} AS rate_code_name FR
 
 
 def pickup_month(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar month (1-12) of each landed row's pickup, in UTC."""
     return _trips(spark, root).select("trip_id", time.pickup_month(_pickup()).alias("month"))
 
 
@@ -152,6 +156,7 @@ PICKUP_MONTH_SQL = f"SELECT trip_id, {_MONTH} AS month FROM trip_records"
 
 
 def pickup_year(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar year of each landed row's pickup, in UTC, implausible years as they are."""
     return _trips(spark, root).select("trip_id", time.pickup_year(_pickup()).alias("year"))
 
 
@@ -159,6 +164,7 @@ PICKUP_YEAR_SQL = f"SELECT trip_id, {_YEAR} AS year FROM trip_records"
 
 
 def pickup_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Day of week of each landed row's pickup, 1 = Sunday to 7 = Saturday, in UTC."""
     return _trips(spark, root).select("trip_id", time.pickup_weekday(_pickup()).alias("weekday"))
 
 
@@ -187,6 +193,7 @@ TRIP_DEDUP_SQL = f"SELECT * FROM {_DEDUP}"
 
 
 def trips_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup year and month: trips, trips with a duration, mean duration, fare total."""
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "tpep_dropoff_datetime", "fare_amount")
     t = t.select(
         time.pickup_year(_pickup()).alias("year"), time.pickup_month(_pickup()).alias("month"),
@@ -208,6 +215,7 @@ FROM {_DEDUP} t GROUP BY 1, 2"""
 
 
 def trips_by_weekday_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Trips per pickup weekday and rate-code label (NULL labels grouped together)."""
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "RatecodeID")
     t = t.select(
         time.pickup_weekday(_pickup()).alias("weekday"),
@@ -222,6 +230,7 @@ FROM {_DEDUP} t GROUP BY 1, 2"""
 
 
 def duration_by_rate_code(spark: SparkSession, root: str) -> DataFrame:
+    """Per rate-code label: trips, timed trips, min, max and mean duration, negative durations."""
     t = _unique_trips(spark, root, "tpep_pickup_datetime", "tpep_dropoff_datetime", "RatecodeID")
     t = t.select(
         codes.rate_code_name(_code()).alias("rate_code_name"),

@@ -23,12 +23,14 @@ MICRO_BATCH = "_micro_batch"
 
 
 def first_copy_updates(docs: DataFrame) -> DataFrame:
+    """Per (batch, doc), the smallest (loaded_at, doc_id) seen so far, as an update-mode aggregation."""
     first = F.min(F.struct("loaded_at", "doc_id")).alias("first")
     return docs.groupBy("batch", "doc").agg(first).select(
         F.col("first.doc_id").alias("doc_id"), "batch", F.col("first.loaded_at").alias("loaded_at"), "doc")
 
 
 def start_first_copies(docs: DataFrame, log: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Start the first-copy stream, writing each micro-batch's updates to its own partition of ``log``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(MICRO_BATCH, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(MICRO_BATCH).parquet(log))

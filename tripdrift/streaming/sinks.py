@@ -27,6 +27,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
                  interval: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Append a stream to Parquet files at ``sink`` through the exactly-once file sink."""
     w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         w = w.queryName(name)
@@ -35,6 +36,7 @@ def start_append(df: DataFrame, sink: str, checkpoint: str, available_now: bool
 
 def start_snapshot(df: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                    interval: str | None = None) -> StreamingQuery:
+    """After each micro-batch, replace ``table`` with the complete aggregate."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(table)
 
@@ -45,5 +47,6 @@ def start_snapshot(df: DataFrame, table: str, checkpoint: str, available_now: bo
 def start_batches(df: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str,
                   available_now: bool = True, interval: str | None = None,
                   output_mode: str = "append") -> StreamingQuery:
+    """Hand each micro-batch and its id to ``handle``."""
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     return _trigger(w, available_now, interval).start()
