@@ -361,3 +361,77 @@ def approx_zone_pairs_per_month(spark: SparkSession, root: str) -> DataFrame:
     return t.groupBy("year", "month").agg(
         F.approx_count_distinct("pair", PAIRS_RSD).alias("pairs")
     )
+
+
+# ---- data-quality audits of landed trips ------------------------------------------------
+
+def flag_value_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per raw store-and-forward flag value: trips, and the Y/N value it stands for once stray
+    case and spaces are removed (NULL when it is neither)."""
+    t = _unique_trips(spark, root, "store_and_fwd_flag")
+    clean = F.upper(F.trim(F.col("store_and_fwd_flag")))
+    return t.groupBy("store_and_fwd_flag").agg(F.count(F.lit(1)).alias("trips")).select(
+        F.col("store_and_fwd_flag").alias("raw_flag"),
+        F.when(clean.isin("Y", "N"), clean).alias("flag"),
+        "trips",
+    )
+
+
+FLAG_VALUE_REPORT_SQL = f"""
+SELECT store_and_fwd_flag AS raw_flag,
+       CASE WHEN upper(trim(store_and_fwd_flag)) IN ('Y', 'N') THEN upper(trim(store_and_fwd_flag)) END AS flag,
+       count(*) AS trips
+FROM {_DEDUP} t GROUP BY 1, 2"""
+
+
+DAY_SECONDS = 86400
+
+
+def duration_outlier_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per pickup year and month: trips without a dropoff, with a negative, zero or
+    longer-than-a-day duration, as recorded (each trip once)."""
+    t = _unique_trips(spark, root, "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    d = time.duration_seconds(_pickup(), _dropoff())
+    t = t.select(time.pickup_year(_pickup()).alias("year"), time.pickup_month(_pickup()).alias("month"),
+                 d.alias("d"))
+    c = F.col("d")
+    return t.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(c.isNull(), 1)).alias("no_dropoff"),
+        F.count(F.when(c < 0, 1)).alias("negative"),
+        F.count(F.when(c == 0, 1)).alias("zero"),
+        F.count(F.when(c > DAY_SECONDS, 1)).alias("over_a_day"),
+    )
+
+
+DURATION_OUTLIER_REPORT_SQL = f"""
+SELECT {_YEAR} AS year, {_MONTH} AS month, count(*) AS trips,
+       count(*) FILTER (WHERE {_DURATION} IS NULL) AS no_dropoff,
+       count(*) FILTER (WHERE {_DURATION} < 0) AS negative,
+       count(*) FILTER (WHERE {_DURATION} = 0) AS zero,
+       count(*) FILTER (WHERE {_DURATION} > 86400) AS over_a_day
+FROM {_DEDUP} t GROUP BY 1, 2"""
+
+
+LATE_LANDING_DAYS = 7
+
+
+def late_landing_report(spark: SparkSession, root: str, days: int = LATE_LANDING_DAYS) -> DataFrame:
+    """Per pickup year and month: trips, trips landed more than ``days`` days after pickup,
+    and the largest landing delay in days (each trip once)."""
+    t = _unique_trips(spark, root, "tpep_pickup_datetime", "loaded_at")
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("tpep_pickup_datetime")) / (DAY_SECONDS * 1e6)
+    t = t.select(time.pickup_year(_pickup()).alias("year"), time.pickup_month(_pickup()).alias("month"),
+                 delay.alias("delay"))
+    return t.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count(F.when(F.col("delay") > days, 1)).alias("late_trips"),
+        F.max("delay").alias("max_delay_days"),
+    )
+
+
+LATE_LANDING_REPORT_SQL = f"""
+SELECT {_YEAR} AS year, {_MONTH} AS month, count(*) AS trips,
+       count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(tpep_pickup_datetime)) / 86400e6 > 7) AS late_trips,
+       max((epoch_us(loaded_at) - epoch_us(tpep_pickup_datetime)) / 86400e6) AS max_delay_days
+FROM {_DEDUP} t GROUP BY 1, 2"""
