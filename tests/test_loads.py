@@ -106,7 +106,7 @@ def test_evolving_ingest_keeps_unexpected_fields(spark):
 def test_append_twice_stores_twice(spark):
     root = _tables(spark)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/collection"
-    lines = feeds._lines(spark, root)
+    lines = feeds.delivered_lines(spark, root)
     schema = feeds.expected_schema(spark, root)
     ingest.append_batch(spark, lines, schema, 1, target)
     ingest.append_batch(spark, lines, schema, 1, target)
@@ -119,7 +119,7 @@ def test_missing_required_column_names_it_and_stores_nothing(spark):
     root = _tables(spark)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/collection"
     with pytest.raises(MissingColumnsError, match="RatecodeID"):
-        ingest.append_batch(spark, feeds._lines(spark, root), feeds.expected_schema(spark, root), 5, target)
+        ingest.append_batch(spark, feeds.delivered_lines(spark, root), feeds.expected_schema(spark, root), 5, target)
     assert not os.path.exists(target)
 
 
@@ -127,7 +127,7 @@ def test_resumable_ingest_after_a_cut_chunk(spark):
     root = _tables(spark)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = spark.read.parquet(f"{root}/feed_files.parquet")
-    lines = feeds._lines(spark, root)
+    lines = feeds.delivered_lines(spark, root)
     schema = feeds.expected_schema(spark, root)
     # A run that stored batch 2 but stopped before recording it.
     ingest.load_batches(spark, lines, schema, f"{target}/collection", [2], replace=True)
@@ -149,7 +149,7 @@ def test_redelivery_replaces_and_is_idempotent(spark):
     root = _tables(spark)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/trips"
     files = spark.read.parquet(f"{root}/feed_files.parquet")
-    lines = feeds._lines(spark, root)
+    lines = feeds.delivered_lines(spark, root)
     schema = feeds.expected_schema(spark, root)
     ingest.replace_by_path(files, lines, schema, target)
     first = spark.read.parquet(target)

@@ -27,11 +27,13 @@ _TYPES = {c.name: c.type_name for c in TRIP_SCHEMA.columns}
 _REQUIRED = TRIP_SCHEMA.required
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
+def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The delivered text table, spread over the cores when it arrives in few splits."""
     return spread(read_table(spark, root, "feed_lines"))
 
 
-def _files(spark: SparkSession, root: str) -> DataFrame:
+def manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The delivery manifest table."""
     return read_table(spark, root, "feed_files")
 
 
@@ -44,7 +46,7 @@ def expected_schema(spark: SparkSession, root: str) -> ExpectedSchema:
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every data line and header column of every batch: the raw field value by name."""
-    return feed.scan_long(_lines(spark, root))
+    return feed.scan_long(delivered_lines(spark, root))
 
 
 CSV_SCAN_SQL = f"""
@@ -56,7 +58,7 @@ FROM rc r JOIN hp p USING (batch_id)"""
 
 def csv_infer_schema(spark: SparkSession, root: str) -> DataFrame:
     """Each batch's column types, inferred from its own values."""
-    return infer.infer_types(_lines(spark, root))
+    return infer.infer_types(delivered_lines(spark, root))
 
 
 def _fit_sql(t: str) -> str:
@@ -85,7 +87,7 @@ FROM hp p LEFT JOIN ft USING (batch_id, position)"""
 
 def csv_ragged_rows(spark: SparkSession, root: str) -> DataFrame:
     """Data lines whose field count differs from their header's."""
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     heads = feed.headers(lines).select("batch_id", F.size("columns").alias("header_fields"))
     data = feed.line_text(lines.where(F.col("line_no") > 0)).where(F.col("text") != "")
     counted = data.select("batch_id", "line_no", F.size(split_fields(F.col("text"))).alias("line_fields"))
@@ -114,7 +116,7 @@ def unreadable_batches(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def csv_scan_guarded(spark: SparkSession, root: str) -> DataFrame:
     """Batches that could not be read (the file is missing or lost), with their paths."""
-    return unreadable_batches(_files(spark, root), _lines(spark, root)).select("batch_id", "file_path")
+    return unreadable_batches(manifest(spark, root), delivered_lines(spark, root)).select("batch_id", "file_path")
 
 
 CSV_SCAN_GUARDED_SQL = """
@@ -128,7 +130,7 @@ RAW_VIEW = "feed_rows"
 
 def temp_view(spark: SparkSession, root: str, view: str = RAW_VIEW) -> DataFrame:
     """Register the raw rows of all batches as a SQL view and count each batch's rows through it."""
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     feed.records(lines).select(
         "batch_id", "line_no", F.transform("vals", field_value).alias("vals")
     ).createOrReplaceTempView(view)
@@ -150,7 +152,7 @@ GROUP BY h.batch_id"""
 def required_column_check(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: the required columns its header lacks, and whether none are missing."""
     schema = expected_schema(spark, root)
-    heads = feed.headers(_lines(spark, root))
+    heads = feed.headers(delivered_lines(spark, root))
     missing = missing_required(F.col("columns"), schema)
     return heads.select("batch_id", missing.alias("missing")).withColumn(
         "ok", F.size("missing") == 0
@@ -167,7 +169,7 @@ FROM hd"""
 def schema_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Per batch, columns added, removed or retyped against the expected schema."""
     schema = expected_schema(spark, root)
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     inferred = infer.infer_types(lines)
     expected = F.create_map(*[x for c in schema.columns
                               for x in (F.lit(c.name.lower()),
@@ -230,7 +232,7 @@ WHERE NOT list_contains(list_transform(hd.columns, lambda c: lower(c)), lower(ex
 
 def header_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Distinct header shapes, how many batches used each, and the first batch with it."""
-    heads = feed.headers(_lines(spark, root))
+    heads = feed.headers(delivered_lines(spark, root))
     return heads.groupBy("columns").agg(
         F.count(F.lit(1)).alias("batches"), F.min("batch_id").alias("first_batch_id")
     )
@@ -247,13 +249,13 @@ SAMPLE_FRACTION = 0.1
 def sampled_schema_inference(spark: SparkSession, root: str,
                              fraction: float = SAMPLE_FRACTION, seed: int = 17) -> DataFrame:
     """Column types inferred from a random sample of each batch's lines."""
-    return infer.infer_types(_lines(spark, root), fraction=fraction, seed=seed)
+    return infer.infer_types(delivered_lines(spark, root), fraction=fraction, seed=seed)
 
 
 def schema_change_events(spark: SparkSession, root: str) -> DataFrame:
     """Per feed, each delivery whose header shape differs from the feed's previous delivery."""
-    heads = feed.headers(_lines(spark, root))
-    files = _files(spark, root).select("batch_id", "feed", "arrived_at")
+    heads = feed.headers(delivered_lines(spark, root))
+    files = manifest(spark, root).select("batch_id", "feed", "arrived_at")
     w = Window.partitionBy("feed").orderBy("arrived_at", "batch_id")
     seq = heads.join(files, "batch_id").select(
         "feed", "batch_id", "arrived_at", "columns",
@@ -280,7 +282,7 @@ WHERE prev IS NULL OR prev <> columns"""
 def select_expected(spark: SparkSession, root: str) -> DataFrame:
     """Exactly the expected columns of every batch, as delivered text."""
     schema = expected_schema(spark, root)
-    rows = conform.located_records(_lines(spark, root), schema, accepted_only=False)
+    rows = conform.located_records(delivered_lines(spark, root), schema, accepted_only=False)
     return conform.expected_text(rows, schema)
 
 
@@ -292,7 +294,7 @@ SELECT * FROM tx"""
 def cast_expected(spark: SparkSession, root: str) -> DataFrame:
     """The expected columns of every batch cast to their expected types; misfits are NULL."""
     schema = expected_schema(spark, root)
-    rows = conform.located_records(_lines(spark, root), schema, accepted_only=False)
+    rows = conform.located_records(delivered_lines(spark, root), schema, accepted_only=False)
     return conform.expected_values(conform.expected_text(rows, schema), schema)
 
 
@@ -307,7 +309,7 @@ SELECT batch_id, line_no, {_cast_all_sql()} FROM tx"""
 
 def parse_timestamp(spark: SparkSession, root: str) -> DataFrame:
     """Delivered pickup text and its timestamp for batches whose header has the pickup column."""
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     heads = feed.headers(lines).select(
         "batch_id", column_index(F.col("columns"), "tpep_pickup_datetime").alias("i")
     ).where(F.col("i").isNotNull())
@@ -327,7 +329,7 @@ FROM rc r JOIN loc USING (batch_id) WHERE loc.i IS NOT NULL"""
 def cast_loss_report(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and expected column its header names: values present and values lost by the cast."""
     schema = expected_schema(spark, root)
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     loc = conform.locate(feed.headers(lines), schema)
     text = conform.expected_text(feed.records(lines).join(loc, "batch_id"), schema)
     aggs = []
@@ -384,7 +386,7 @@ def quarantine_timestamps(lines: DataFrame, columns=QUARANTINED_COLUMNS) -> Data
 def timestamp_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Write invalid delivered pickup and dropoff values to a quarantine table and return it."""
     path = new_run_dir(spark, "timestamp_quarantine")
-    quarantine_timestamps(_lines(spark, root)).write.mode("errorifexists").parquet(path)
+    quarantine_timestamps(delivered_lines(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -403,7 +405,7 @@ SELECT * FROM c WHERE value IS NOT NULL AND {q.cast_sql('value', 'timestamp')} I
 
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Data lines that repeat an earlier line of the same file, with the first line's number."""
-    data = feed.line_text(_lines(spark, root).where(F.col("line_no") > 0)).where(F.col("text") != "")
+    data = feed.line_text(delivered_lines(spark, root).where(F.col("line_no") > 0)).where(F.col("text") != "")
     first = data.groupBy("batch_id", "text").agg(F.min("line_no").alias("first_line_no"))
     return data.join(first, ["batch_id", "text"]).where(
         F.col("line_no") > F.col("first_line_no")
@@ -419,8 +421,8 @@ SELECT batch_id, line_no, first_line_no FROM d WHERE line_no > first_line_no"""
 
 def redelivered_batches(spark: SparkSession, root: str) -> DataFrame:
     """Later deliveries of a file path, their first delivery, and whether the content is the same."""
-    files = _files(spark, root).select("batch_id", "file_path", "arrived_at")
-    lines = _lines(spark, root)
+    files = manifest(spark, root).select("batch_id", "file_path", "arrived_at")
+    lines = delivered_lines(spark, root)
     w = Window.partitionBy("file_path").orderBy("arrived_at", "batch_id")
     ordered = files.withColumn("first_batch_id", F.first("batch_id").over(w))
     later = ordered.where(F.col("batch_id") != F.col("first_batch_id")).select("batch_id", "first_batch_id")
@@ -460,11 +462,11 @@ FROM later LEFT JOIN a USING (batch_id) LEFT JOIN b USING (batch_id) LEFT JOIN m
 
 def manifest_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Listed byte size against the UTF-8 bytes of the lines received, per delivered file."""
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     actual = lines.groupBy("batch_id").agg(
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("actual_bytes")
     )
-    files = _files(spark, root).select("batch_id", "byte_size")
+    files = manifest(spark, root).select("batch_id", "byte_size")
     j = files.join(actual, "batch_id", "left")
     state = (
         F.when(F.col("actual_bytes").isNull() & F.col("byte_size").isNull(), F.lit("missing"))
@@ -496,11 +498,11 @@ def file_month(path: F.Column) -> F.Column:
 def late_row_report(spark: SparkSession, root: str) -> DataFrame:
     """Per accepted batch: rows, rows whose pickup is before the file's month, unparsed pickups."""
     schema = expected_schema(spark, root)
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     loc = conform.locate(feed.headers(lines), schema).where(F.size("missing") == 0)
     i = [k for k, c in enumerate(schema.columns) if c.name == "tpep_pickup_datetime"][0]
     pickup = casts.text_to_timestamp(feed.value_at(F.col("vals"), F.col(f"__idx{i}")))
-    months = _files(spark, root).select("batch_id", file_month(F.col("file_path")).alias("file_month"))
+    months = manifest(spark, root).select("batch_id", file_month(F.col("file_path")).alias("file_month"))
     rows = feed.records(lines).join(loc.select("batch_id", f"__idx{i}"), "batch_id").select(
         "batch_id", pickup.alias("pickup"))
     counts = rows.join(months, "batch_id").groupBy("batch_id").agg(
@@ -541,8 +543,8 @@ def delivery_lag_report(spark: SparkSession, root: str) -> DataFrame:
 
     Used to choose how late a stream of deliveries may run before a month is closed.
     """
-    files = _files(spark, root).select("batch_id", "feed", "arrived_at", "file_path")
-    received = feed.batches_with_lines(_lines(spark, root)).withColumn("__received", F.lit(1))
+    files = manifest(spark, root).select("batch_id", "feed", "arrived_at", "file_path")
+    received = feed.batches_with_lines(delivered_lines(spark, root)).withColumn("__received", F.lit(1))
     month_end = F.add_months(file_month(F.col("file_path")), 1)
     lag = (F.unix_micros("arrived_at") / 1e6 - F.unix_date(month_end) * SECONDS_PER_DAY) / SECONDS_PER_DAY
     j = files.join(received, "batch_id", "left").select("feed", "__received", lag.alias("lag"))
@@ -573,7 +575,7 @@ def feed_drift_summary(spark: SparkSession, root: str) -> DataFrame:
     Built on :func:`schema_drift_report`; shows which fleet's exports drift and how.
     """
     drift = schema_drift_report(spark, root)
-    files = _files(spark, root).select("batch_id", "feed")
+    files = manifest(spark, root).select("batch_id", "feed")
     j = drift.join(files, "batch_id")
     return j.groupBy("feed", "column_name").agg(
         F.count(F.lit(1)).alias("deliveries"),

@@ -28,7 +28,7 @@ from ..tables import read_table
 from ..workspace import new_run_dir
 from . import docsql, documents
 from . import feedsql as q
-from .feeds import _files, _lines, expected_schema
+from .feeds import delivered_lines, expected_schema, manifest
 
 _NAMES = TRIP_SCHEMA.names
 _TYPES = {c.name: c.type_name for c in TRIP_SCHEMA.columns}
@@ -87,7 +87,7 @@ def conformed_ingest(spark: SparkSession, root: str) -> DataFrame:
     Rejected batches are written to a side table with the required columns they lack.
     """
     schema = expected_schema(spark, root)
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     target = new_run_dir(spark, "conformed_ingest")
     rows = conform.conformed_rows(lines, schema)
     rejected = conform.locate(feed.headers(lines), schema).where(F.size("missing") > 0)
@@ -115,7 +115,7 @@ def enriched_feed(spark: SparkSession, root: str) -> DataFrame:
     """Conformed rows of every accepted batch plus duration, rate label and pickup calendar parts."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "enriched_feed")
-    rows = enriched_rows(_lines(spark, root), schema)
+    rows = enriched_rows(delivered_lines(spark, root), schema)
     _write_table(rows, target)
     return spark.read.parquet(target).select(*rows.columns)
 
@@ -165,8 +165,8 @@ def evolving_ingest(spark: SparkSession, root: str) -> DataFrame:
     read it back with the expected types; unreadable and rejected batches are reported."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "evolving_ingest")
-    lines = _lines(spark, root)
-    status = batch_status(_files(spark, root), lines, schema)
+    lines = delivered_lines(spark, root)
+    status = batch_status(manifest(spark, root), lines, schema)
     _write_table(status.where(F.col("status") != "loaded"), f"{target}/failed")
     load_batches(spark, lines, schema, f"{target}/collection")
     return _stored_trips(spark, f"{target}/collection", schema)
@@ -186,8 +186,8 @@ def guarded_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load all listed batches and report each one's outcome; failures never stop the others."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "guarded_ingest")
-    lines = _lines(spark, root)
-    outcomes = batch_outcomes(_files(spark, root), lines, schema)
+    lines = delivered_lines(spark, root)
+    outcomes = batch_outcomes(manifest(spark, root), lines, schema)
     load_batches(spark, lines, schema, f"{target}/collection")
     _write_table(outcomes, f"{target}/outcomes")
     return spark.read.parquet(f"{target}/outcomes")
@@ -255,7 +255,7 @@ def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Run the restartable load one chunk per run until nothing is left; report documents per batch."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "resumable_ingest")
-    files, lines = _files(spark, root), _lines(spark, root)
+    files, lines = manifest(spark, root), delivered_lines(spark, root)
     while not ingest_resumable(spark, files, lines, schema, target,
                                chunk_batches=RESUME_CHUNK_BATCHES, max_chunks=1):
         pass
@@ -279,7 +279,7 @@ def batch_enrich_load(spark: SparkSession, root: str, batch_id: int | None = Non
     partition.  Appending the same batch again stores it again.
     """
     schema = expected_schema(spark, root)
-    lines = _lines(spark, root)
+    lines = delivered_lines(spark, root)
     target = new_run_dir(spark, "batch_enrich_load")
     if batch_id is not None:
         return append_batch(spark, lines, schema, batch_id, target)
@@ -324,7 +324,7 @@ def redelivery_replace_load(spark: SparkSession, root: str) -> DataFrame:
     earlier rows of its path; a failed one leaves them in place."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "redelivery_replace_load")
-    files, lines = _files(spark, root), _lines(spark, root)
+    files, lines = manifest(spark, root), delivered_lines(spark, root)
     replace_by_path(files, lines, schema, target)
     stored = spark.read.parquet(target)
     return stored.select("file_path", "batch_id", "line_no", *schema.names)
@@ -365,7 +365,7 @@ def all_trips_union(spark: SparkSession, root: str) -> DataFrame:
     landed = read_table(spark, root, "trip_records").select(
         F.lit("landed").alias("source"), F.col("trip_id").cast("string").alias("ref"),
         *[F.col(c).cast(types[c]).alias(c) for c in cols])
-    fed = conform.conformed_rows(_lines(spark, root), schema).select(
+    fed = conform.conformed_rows(delivered_lines(spark, root), schema).select(
         F.lit("feed").alias("source"),
         F.concat(F.col("batch_id").cast("string"), F.lit(":"), F.col("line_no").cast("string")).alias("ref"),
         *cols)
@@ -408,7 +408,7 @@ def feed_landed_reconcile(spark: SparkSession, root: str) -> DataFrame:
     p = F.col("tpep_pickup_datetime")
     by_landed = landed.groupBy(ftime.pickup_year(p).alias("year"), ftime.pickup_month(p).alias("month")).agg(
         F.count(F.lit(1)).alias("landed_trips"))
-    fed = conform.conformed_rows(_lines(spark, root), schema).where(p.isNotNull())
+    fed = conform.conformed_rows(delivered_lines(spark, root), schema).where(p.isNotNull())
     by_feed = fed.groupBy(ftime.pickup_year(p).alias("year"), ftime.pickup_month(p).alias("month")).agg(
         F.count(F.lit(1)).alias("feed_rows"))
     j = by_landed.join(by_feed, ["year", "month"], "full")
