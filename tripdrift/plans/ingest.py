@@ -286,14 +286,23 @@ def batch_enrich_load(spark: SparkSession, root: str, batch_id: int | None = Non
     return _append_and_read(spark, lines, schema, target)
 
 
-def _append_and_read(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema, target: str) -> DataFrame:
-    """Append the accepted batches among ``lines`` and return the rows this append stored."""
+def _append_and_read(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema, target: str,
+                     batch_id: int | None = None) -> DataFrame:
+    """Append the accepted batches among ``lines`` and return the rows this append stored.
+
+    The read-back keeps only this append's load id (every written file holds one
+    load id, so Parquet statistics skip the others) and, for a single batch, only
+    that batch's partition.
+    """
     load = uuid.uuid4().hex
     layouts = feeddocs.batch_layouts(lines, schema)
     docs = feeddocs.feed_documents(lines, schema, layouts).withColumns({
         collection.BATCH: F.col("batch_id").cast("string"), "_load": F.lit(load)})
     collection.append(docs, target)
-    stored = collection.read_collection(spark, target).where(F.col("_load") == load)
+    stored = collection.read_collection(spark, target)
+    if batch_id is not None:
+        stored = stored.where(F.col(collection.BATCH) == str(batch_id))
+    stored = stored.where(F.col("_load") == load)
     trips = feeddocs.documents_as_trips(stored, schema)
     return trips.select("batch_id", "line_no", "tpep_pickup_datetime", "tpep_dropoff_datetime",
                         "RatecodeID", *enrich.DERIVED_COLUMNS)
@@ -310,7 +319,7 @@ def append_batch(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema,
     missing = [n for n in schema.required if n.lower() not in names]
     if missing:
         raise MissingColumnsError(missing)
-    return _append_and_read(spark, one, schema, target)
+    return _append_and_read(spark, one, schema, target, batch_id)
 
 
 BATCH_ENRICH_LOAD_SQL = f"""
