@@ -32,7 +32,7 @@ def cast_sql(v: str, type_name: str) -> str:
                 f"TRY_CAST(trim({v}) AS DOUBLE) END)")
     if type_name == "timestamp":
         return (f"(CASE WHEN regexp_matches({v}, '{TS_RE}') THEN "
-                f"CAST(TRY_CAST({v} AS TIMESTAMP) AS TIMESTAMPTZ) END)")
+                f"TRY_CAST({v} AS TIMESTAMP) AT TIME ZONE 'UTC' END)")
     return f"CAST({v} AS VARCHAR)"
 
 
