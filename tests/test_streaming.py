@@ -76,3 +76,31 @@ def test_doc_dedup_keeps_first_copy_whatever_the_batching(spark):
     start().awaitTermination()
     got = sorted((r["doc_id"], r["batch"], r["doc"]) for r in doc_stream.read_first_copies(spark, f"{run}/log").collect())
     assert got == [("a", "L1", '{"a": 1}'), ("d", "L2", '{"a": 1}'), ("z", "L1", '{"a": 2}')]
+
+
+def test_feed_stream_loads_each_delivery_once_across_restarts(spark):
+    from tests.helpers import write_feed
+    from tests.test_loads import FILES, TEXTS
+    from tripdrift.plans import feeds
+    from tripdrift.sources import collection
+    from tripdrift.streaming import feeds as feed_stream
+
+    root = write_feed(spark, FILES, TEXTS)
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    manifest = spark.read.parquet(f"{root}/feed_files.parquet")
+    lines = feeds.delivered_lines(spark, root)
+    schema = feeds.expected_schema(spark, root)
+    manifest.where("batch_id <= 3").coalesce(1).write.parquet(f"{run}/src")
+
+    def start():
+        stream = spark.readStream.schema(manifest.schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/src")
+        return feed_stream.start_feed_ingest(spark, stream, lines, schema, f"{run}/out", f"{run}/cp")
+
+    start().awaitTermination()
+    manifest.where("batch_id > 3").coalesce(1).write.mode("append").parquet(f"{run}/src")
+    start().awaitTermination()
+    start().awaitTermination()
+    stored = collection.read_collection(spark, f"{run}/out/collection")
+    assert {r["batch_id"]: r["count"] for r in stored.groupBy("batch_id").count().collect()} == {1: 3, 2: 3, 6: 1}
+    audit = {r["feed"]: tuple(r)[1:] for r in spark.read.parquet(f"{run}/out/audit").collect()}
+    assert audit == {"a": (4, 2, 1, 1, 4), "b": (3, 2, 1, 0, 3)}
