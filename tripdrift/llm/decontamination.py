@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdrift.llm.graphs import sent_if_small
+from tripdrift.llm.graphs import join_few, sent_if_small
 from tripdrift.tables import read_table
 
 CONTAINMENT = 0.75
@@ -66,8 +66,7 @@ def find_contained(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = looked_up.join(sent_if_small(sketches), "hash").select("doc_id", "item_id").distinct().checkpoint()
 
     by_document = found.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("item_id").alias("items"))
-    texts = documents.join(sent_if_small(by_document), F.col("doc_id").eqNullSafe(F.col("_id")))
-    held = with_shingles(texts).select(
+    held = with_shingles(join_few(documents, by_document)).select(
         "doc_id", F.explode("items").alias("item_id"), F.col("shingles").alias("text_shingles"))
     exact = held.join(sent_if_small(items.select("item_id", "shingles", "size"), 50_000), "item_id").withColumn(
         "containment", F.size(F.array_intersect("shingles", "text_shingles")) / F.col("size"))

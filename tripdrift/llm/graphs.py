@@ -13,6 +13,16 @@ def sent_if_small(ids: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= rows else ids
 
 
+def join_few(documents: DataFrame, rows: DataFrame, key: str = "_id") -> DataFrame:
+    """Join documents with rows that have a ``key`` for a small part of them, null keys included.
+
+    The other documents are sorted out first, by the ids alone, so that their
+    texts are not shuffled.
+    """
+    same = F.col("doc_id").eqNullSafe(F.col(key))
+    return documents.join(sent_if_small(rows.select(key).distinct()), same, "left_semi").join(rows, same)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for all nodes of edges ``a``, ``b``.
 

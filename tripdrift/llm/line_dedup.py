@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripdrift.llm.graphs import sent_if_small
+from tripdrift.llm.graphs import join_few, sent_if_small
 from tripdrift.llm.textblocks import TextBlock, span_hashes, text_blocks, word_spans
 from tripdrift.tables import read_table
 
@@ -92,21 +92,26 @@ def alike(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def repeated_runs(words: np.ndarray, matches: list[dict]) -> list[tuple[int, int]]:
-    """Runs of words to delete: matched lines, extended both ways, if they come to ``RUN_WORDS``."""
-    hashes, runs = line_hashes(words), []
+    """Runs of words to delete, if they come to ``RUN_WORDS``.
+
+    A match with words ``before`` begins a run and one with words ``after``
+    ends it; these are compared to extend the run.
+    """
+    hashes, runs, start = line_hashes(words).view(np.int64), [], None
     for m in sorted(matches, key=lambda m: m["at"]):
         at = m["at"]
-        if at >= len(hashes) or int(hashes[at : at + 1].view(np.int64)[0]) != m["line"]:
-            continue  # found in another text of the same id
-        start, end = at, at + LINE_WORDS
+        if at >= len(hashes) or hashes[at] != m["line"]:
+            start = None  # found in another text of the same id
+            continue
         if m["before"] is not None:
-            start -= alike(words[:at][::-1], np.frombuffer(m["before"], np.uint64)[::-1])
-        if m["after"] is not None:
+            start = at - alike(words[:at][::-1], np.frombuffer(m["before"], np.uint64)[::-1])
+        if m["after"] is not None and start is not None:
+            end = at + LINE_WORDS
             end += alike(words[end:], np.frombuffer(m["after"], np.uint64))
-        if runs and start <= runs[-1][1] + 1:
-            runs[-1] = (min(start, runs[-1][0]), max(end, runs[-1][1]))
-        else:
+            if runs and start <= runs[-1][1]:
+                start = runs.pop()[0]
             runs.append((start, end))
+            start = None
     return [r for r in runs if r[1] - r[0] >= RUN_WORDS]
 
 
@@ -138,7 +143,9 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Delete every run of 50 words or more that an earlier document, or place, has; adds ``removed_words``.
 
     The first occurrence in order of ``doc_id`` and place stays, so a later
-    exact copy loses its whole text.  Rows that repeat an id are taken for one
+    exact copy loses its whole text.  A run is compared with the first text
+    that has its fingerprint; if that one shares less than 50 words of it, a
+    later text with the whole run is not found.  Rows that repeat an id are taken for one
     document, whose own copies don't count as repeats.  Documents without id
     or text are left alone, all other columns are kept, and ``removed_words``
     is replaced if there is such a column.
@@ -158,14 +165,12 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         "closes": F.coalesce(F.lead("at").over(order) - F.col("at") > WINDOW, F.lit(True))}).checkpoint()
     places = ends.where("opens OR closes").select("first_id", "first_at").distinct().groupBy(
         F.col("first_id").alias("_id")).agg(F.collect_list("first_at").alias("ats"))
-    around = surroundings(keyed.join(sent_if_small(places), F.col("doc_id") == F.col("_id")).select(
-        "doc_id", "text", "ats")).dropDuplicates(["first_id", "first_at"])
-    matches = ends.join(around, ["first_id", "first_at"], "left").groupBy(F.col("doc_id").alias("_id")).agg(
+    around = surroundings(join_few(keyed, places).select("doc_id", "text", "ats")).dropDuplicates(["first_id", "first_at"])
+    matches = ends.where("opens OR closes").join(around, ["first_id", "first_at"], "left").groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("at", "line", F.when(F.col("opens"), F.col("before")).alias("before"),
                                 F.when(F.col("closes"), F.col("after")).alias("after"))).alias("_matches")).checkpoint()
     ids = matches.select("_id")
-    touched = remove_runs(documents.join(sent_if_small(matches, 100_000), F.col("doc_id") == F.col("_id")).where(
-        "text IS NOT NULL").drop("_id"))
+    touched = remove_runs(join_few(documents.where("text IS NOT NULL"), matches).drop("_id"))
     rest = documents.join(sent_if_small(ids), F.col("doc_id") == F.col("_id"), "left_anti").unionByName(
         documents.join(sent_if_small(ids), F.col("doc_id") == F.col("_id"), "left_semi").where("text IS NULL"))
     return touched.unionByName(rest.withColumn("removed_words", F.lit(0).cast("long")))
