@@ -60,3 +60,14 @@ def test_parse_timestamp_of_other_types_goes_through_text(spark):
     df = spark.createDataFrame([(20240101, "2024-01-07 10:00:00")], "n int, s string")
     out = enrich.parse_timestamp(enrich.parse_timestamp(df, "n"), "s").first()
     assert out["n"] is None and out["s"] is not None
+
+
+def test_kinds_of_dates_and_very_large_numbers(spark):
+    rows = [('{"f": {"$date": "2024-01-07T10:00:00Z"}}', "dated"), ('{"f": {"$date": 5}}', "dated"), ('{"f": {"$date": null}}', "dated"),
+            ('{"f": {"$date": 5, "x": 1}}', "object"), ('{"f": 123456789012345678901234}', "integer"), ('{"f": 7}', "integer"),
+            ('{"f": 1.5}', "decimal"), ('{"f": 1.0}', "decimal")]
+    df = spark.createDataFrame(rows, "t string, kind string").withColumn(
+        "f", documents.field(documents.parse_document(F.col("t")), "f"))
+    got = df.select("t", "kind", documents.field_kind(F.col("f")).alias("got"), documents.read_as(F.col("f"), "timestamp").alias("at"))
+    assert [(r["t"], r["got"]) for r in got.collect()] == rows
+    assert [r["t"] for r in got.where("at IS NOT NULL").collect()] == [rows[0][0]]

@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.errors import AnalysisException
 
+from tripdrift.__main__ import main
 from tripdrift.plans import files as file_loads
 from tripdrift.schema import TRIP_SCHEMA
 from tripdrift.sources import collection, csvfiles
@@ -67,6 +68,16 @@ def test_file_loads_keep_every_field_and_report_rejects(spark, folder):
                                                                     ("app", 1200, "Standard rate")]
 
 
+def test_outside_stores_get_plain_fields(spark, folder):
+    head = ",".join(c.name for c in TRIP_SCHEMA.columns)
+    row = "2,2024-01-07 10:00:00,2024-01-07 10:20:00,1,2.5,1,N,1,2,1,12.5,0,0.5,1,0,1,15,2.5,0"
+    a = _write(folder, "a.csv", head + "\n" + row + "\n")
+    out = os.path.join(folder, "store")
+    assert main([a, "--format", "json", "--option", f"path={out}"]) == 0
+    stored = spark.read.json(out).first()
+    assert (stored["VendorID"], stored["duration"], stored["_batch"]) == (2, 1200, a)
+
+
 def test_conform_files_combines_by_name(spark, folder):
     head = ",".join(c.name for c in TRIP_SCHEMA.columns)
     row = "2,2024-01-07 10:00:00,2024-01-07 10:20:00,1,2.5,1,N,1,2,1,12.5,0,0.5,1,0,1,15,2.5,0"

@@ -123,18 +123,19 @@ def test_missing_required_column_names_it_and_stores_nothing(spark):
     assert not os.path.exists(target)
 
 
-def test_resumable_ingest_after_a_cut_chunk(spark):
+def test_resumable_ingest_after_a_cut_step(spark):
     root = _tables(spark)
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     files = spark.read.parquet(f"{root}/feed_files.parquet")
     lines = feeds.delivered_lines(spark, root)
     schema = feeds.expected_schema(spark, root)
     # A run that stored batch 2 but stopped before recording it.
-    ingest.load_batches(spark, lines, schema, f"{target}/collection", [2], replace=True)
+    ingest.load_batches(spark, lines, schema, f"{target}/collection",
+                        spark.createDataFrame([(2,)], "batch_id bigint"), replace=True)
     done = False
     runs = 0
     while not done:
-        done = ingest.ingest_resumable(spark, files, lines, schema, target, chunk_batches=2, max_chunks=1)
+        done = ingest.ingest_resumable(spark, files, lines, schema, target, step_bytes=1, max_steps=1)
         runs += 1
     assert runs >= 3
     got = {r["batch_id"]: r["count"] for r in
@@ -152,14 +153,21 @@ def test_redelivery_replaces_and_is_idempotent(spark):
     lines = feeds.delivered_lines(spark, root)
     schema = feeds.expected_schema(spark, root)
     ingest.replace_by_path(files, lines, schema, target)
-    first = spark.read.parquet(target)
+    first = ingest.current_rows(spark, target, schema)
     per_path = {r["file_path"]: r["b"] for r in first.groupBy("file_path").agg(F.collect_set("batch_id").alias("b")).collect()}
     assert per_path["inbound/a/2024/01/trips_2024-01_0001.csv"] == [6]
     before = _rows(first, first.columns)
     ingest.replace_by_path(files, lines, schema, target)
-    after = spark.read.parquet(target)
+    after = ingest.current_rows(spark, target, schema)
     assert _rows(after, after.columns) == before
 
+    # A later delivery of the same path that holds only a header empties it.
+    path = "inbound/a/2024/01/trips_2024-01_0001.csv"
+    root = write_feed(spark, [(8, path, "a", "2024-02-08 00:00:00", None)], {8: [HEAD]})
+    ingest.replace_by_path(feeds.manifest(spark, root), feeds.delivered_lines(spark, root), schema, target)
+    left = ingest.current_rows(spark, target, schema)
+    assert _rows(left, left.columns) == [r for r in before if r[0] != path]
+
 
 def test_ragged_and_scan(spark):
     root = _tables(spark)
@@ -178,3 +186,45 @@ def test_first_of_names_differing_in_case_wins(spark):
     conformed = ingest.conformed_ingest(spark, root).first()
     stored = ingest.evolving_ingest(spark, root).first()
     assert conformed["airport_fee"] == 7.0 and stored["airport_fee"] == 7.0
+
+
+def test_odd_headers_and_values_are_stored_unchanged(spark):
+    def line(**changed):
+        return ",".join(changed.get(name, value) for name, value in zip(HEAD.split(","), ROW1.split(",")))
+
+    files = [(n, f"inbound/a/2024/01/trips_2024-01_000{n}.csv", "a", f"2024-02-0{n} 00:00:00", None) for n in (1, 2, 3, 4)]
+    texts = {
+        1: [HEAD + ",dispatch_note", line(store_and_fwd_flag="0", passenger_count="1e2") + ",0042"],
+        2: [HEAD + ",RatecodeID", ROW1 + ",5"],
+        3: [HEAD + ",a,a,a_20,a" + ",x" * 3, ROW1 + ",p,q,r,s,t,u,v"],
+        4: [HEAD + ",duration", ROW1 + ",long"],
+    }
+    root = write_feed(spark, files, texts)
+    got = {r["batch_id"]: r for r in ingest.evolving_ingest(spark, root).collect()}
+    assert sorted(got) == [1, 2, 3, 4]
+    assert (got[1]["store_and_fwd_flag"], got[1]["passenger_count"], got[1]["dispatch_note"]) == ("0", None, "0042")
+    assert got[2]["RatecodeID"] == 1 and got[4]["duration"] == 1200
+
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/collection"
+    ingest.load_batches(spark, feeds.delivered_lines(spark, root), feeds.expected_schema(spark, root), target)
+    stored = {r["batch_id"]: r["f"] for r in collection.read_collection(spark, target).select(
+        "batch_id", F.try_variant_get("doc", "$", "map<string,string>").alias("f")).collect()}
+    assert stored[1]["passenger_count"] == "1e2"
+    assert sorted(v for k, v in stored[3].items() if k[0] in "ax" and k != "airport_fee") == list("pqrstuv")
+    assert stored[3]["a"] == "p" and stored[3]["a_20"] == "r"
+    assert (stored[4]["duration"], stored[4]["duration_19"]) == ("1200", "long")
+
+
+def test_loads_without_an_accepted_batch_return_no_rows(spark):
+    root = write_feed(spark, [FILES[4]], {5: TEXTS[5]})
+    for load in (ingest.evolving_ingest, ingest.batch_enrich_load, ingest.resumable_ingest, ingest.redelivery_replace_load):
+        assert load(spark, root).collect() == []
+
+
+def test_view_gives_values_by_header_name(spark):
+    counts = {r["batch_id"]: r["rows"] for r in feeds.temp_view(spark, _tables(spark)).collect()}
+    assert counts == {1: 3, 2: 3, 5: 1, 6: 1, 7: 0}
+    got = spark.sql(f"SELECT DISTINCT batch_id, fields['RatecodeID'] r, fields['dispatch_note'] n FROM {feeds.RAW_VIEW} "
+                    "WHERE line_no = 1 AND batch_id IN (1, 2, 5)").collect()
+    assert sorted((r["batch_id"], r["r"], r["n"]) for r in got) == [
+        (1, "1", None), (2, "1", 'note, with "quotes"'), (5, None, None)]

@@ -54,10 +54,30 @@ def test_monthly_counts_ignore_copies_across_restarts(spark):
     late = dt.datetime(2023, 12, 31, 23, tzinfo=UTC)
     _trips(spark, [(1, _t(10), None, 1, _t(20)), (3, late, None, 1, _t(20))], src)
     start().awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(f"{run}/out").collect())
+    got = sorted(tuple(r) for r in sinks.read_snapshot(spark, f"{run}/out").collect())
     assert got == [(2023, 12, 1), (2024, 1, 2)]
 
 
+def test_a_pickup_years_ahead_closes_no_hours(spark):
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    src = f"{run}/source"
+    ahead = dt.datetime(2030, 1, 1, tzinfo=UTC)
+    _trips(spark, [(1, _t(10), None, 1, _t(11)), (2, ahead, None, 1, _t(11))], src)
+
+    def start():
+        stream = spark.readStream.schema(TRIP_SCHEMA).parquet(src)
+        return sinks.start_append(trip_stream.hourly_counts(stream), f"{run}/sink", f"{run}/cp")
+
+    start().awaitTermination()
+    _trips(spark, [(3, _t(10, 30), None, 1, _t(12)), (4, _t(12), None, 1, _t(13))], src)
+    start().awaitTermination()
+    _trips(spark, [(5, _t(20), None, 1, _t(21))], src)
+    start().awaitTermination()
+    got = sorted((r["hour_start"].astimezone(UTC).hour, r["trips"]) for r in spark.read.parquet(f"{run}/sink").collect())
+    assert got == [(10, 2), (12, 1)]
+    assert [r["trip_id"] for r in trip_stream.future_pickups(spark.read.parquet(src)).collect()] == [2]
+
+
 def test_doc_dedup_keeps_first_copy_whatever_the_batching(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     src = f"{run}/source"
@@ -102,5 +122,5 @@ def test_feed_stream_loads_each_delivery_once_across_restarts(spark):
     start().awaitTermination()
     stored = collection.read_collection(spark, f"{run}/out/collection")
     assert {r["batch_id"]: r["count"] for r in stored.groupBy("batch_id").count().collect()} == {1: 3, 2: 3, 6: 1}
-    audit = {r["feed"]: tuple(r)[1:] for r in spark.read.parquet(f"{run}/out/audit").collect()}
+    audit = {r["feed"]: tuple(r)[1:] for r in feed_stream.read_feed_audit(spark, f"{run}/out").collect()}
     assert audit == {"a": (4, 2, 1, 1, 4), "b": (3, 2, 1, 0, 3)}

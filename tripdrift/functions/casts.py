@@ -128,15 +128,3 @@ def inferred_timestamp(value: Column) -> Column:
         value.rlike(INFER_TIMESTAMP_TEXT),
         F.concat(F.regexp_replace(value, "T", " "), F.lit("Z")).try_cast("timestamp"),
     )
-
-
-def parse_inferred(value: Column, inferred_type: Column) -> Column:
-    """The typed value of text under its column's inferred type, as a VARIANT."""
-    return (
-        F.when(inferred_type == "int", value.try_cast("int").cast("variant"))
-        .when(inferred_type == "bigint", value.try_cast("bigint").cast("variant"))
-        .when(inferred_type == "double", value.try_cast("double").cast("variant"))
-        .when(inferred_type == "timestamp", inferred_timestamp(value).cast("variant"))
-        .when(inferred_type == "boolean", (F.lower(value) == "true").cast("variant"))
-        .otherwise(value.cast("variant"))
-    )

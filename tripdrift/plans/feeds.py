@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import casts, time
-from ..functions.csvtext import field_value, split_fields
-from ..operators import conform, infer
+from ..functions.csvtext import split_fields
+from ..operators import conform, feeddocs, infer
 from ..schema import TRIP_SCHEMA, ExpectedSchema, column_index, missing_required
 from ..sources import feed
-from ..tables import read_table, spread
+from ..tables import read_table
 from ..workspace import new_run_dir
 from . import feedsql as q
 
@@ -28,8 +28,8 @@ _REQUIRED = TRIP_SCHEMA.required
 
 
 def delivered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered text table, spread over the cores when it arrives in few splits."""
-    return spread(read_table(spark, root, "feed_lines"))
+    """The delivered text table."""
+    return read_table(spark, root, "feed_lines")
 
 
 def manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -129,12 +129,21 @@ RAW_VIEW = "feed_rows"
 
 
 def temp_view(spark: SparkSession, root: str, view: str = RAW_VIEW) -> DataFrame:
-    """Register the raw rows of all batches as a SQL view and count each batch's rows through it."""
+    """Register the raw rows of all batches as a SQL view and count each batch's rows through it.
+
+    The view has ``batch_id``, ``line_no`` and ``fields``, each batch's values by
+    its own header's names: ``fields['RatecodeID']`` is NULL where a batch lacks
+    the column.  Names are made unique as in stored documents.
+    """
     lines = delivered_lines(spark, root)
-    feed.records(lines).select(
-        "batch_id", "line_no", F.transform("vals", field_value).alias("vals")
+    heads = feed.headers(lines)
+    names = heads.select("batch_id", feeddocs.document_keys(F.col("columns")).alias("names"))
+    feed.records(lines).join(names, "batch_id").select(
+        "batch_id", "line_no",
+        F.map_from_arrays("names", F.transform(
+            F.sequence(F.lit(1), F.size("names")), lambda i: feed.value_at(F.col("vals"), i))).alias("fields"),
     ).createOrReplaceTempView(view)
-    feed.headers(lines).createOrReplaceTempView(view + "_headers")
+    heads.createOrReplaceTempView(view + "_headers")
     return spark.sql(
         f"SELECT h.batch_id, count(r.line_no) AS rows FROM {view}_headers h "
         f"LEFT JOIN {view} r ON r.batch_id = h.batch_id GROUP BY h.batch_id"
@@ -406,7 +415,8 @@ SELECT * FROM c WHERE value IS NOT NULL AND {q.cast_sql('value', 'timestamp')} I
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Data lines that repeat an earlier line of the same file, with the first line's number."""
     data = feed.line_text(delivered_lines(spark, root).where(F.col("line_no") > 0)).where(F.col("text") != "")
-    first = data.groupBy("batch_id", "text").agg(F.min("line_no").alias("first_line_no"))
+    first = data.groupBy("batch_id", "text").agg(
+        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     return data.join(first, ["batch_id", "text"]).where(
         F.col("line_no") > F.col("first_line_no")
     ).select("batch_id", "line_no", "first_line_no")
@@ -427,15 +437,19 @@ def redelivered_batches(spark: SparkSession, root: str) -> DataFrame:
     ordered = files.withColumn("first_batch_id", F.first("batch_id").over(w))
     later = ordered.where(F.col("batch_id") != F.col("first_batch_id")).select("batch_id", "first_batch_id")
     counts = lines.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    mine = lines.join(later, "batch_id").select(
+    n_mine = counts.select("batch_id", F.col("n").alias("n_mine"))
+    n_first = counts.select(F.col("batch_id").alias("first_batch_id"), F.col("n").alias("n_first"))
+    # Only deliveries with as many lines as the first one can have its text.
+    equal = later.join(n_mine, "batch_id").join(n_first, "first_batch_id").where("n_mine = n_first").select(
+        "batch_id", "first_batch_id")
+    mine = lines.join(equal, "batch_id").select(
         "batch_id", "first_batch_id", "line_no", F.col("line").alias("mine")
     )
-    theirs = lines.select(F.col("batch_id").alias("first_batch_id"), "line_no", F.col("line").alias("theirs"))
+    theirs = lines.join(equal.select(F.col("first_batch_id").alias("batch_id")), "batch_id", "left_semi").select(
+        F.col("batch_id").alias("first_batch_id"), "line_no", F.col("line").alias("theirs"))
     matches = mine.join(theirs, ["first_batch_id", "line_no"]).where(
         F.col("mine") == F.col("theirs")
     ).groupBy("batch_id").agg(F.count(F.lit(1)).alias("matched"))
-    n_mine = counts.select("batch_id", F.col("n").alias("n_mine"))
-    n_first = counts.select(F.col("batch_id").alias("first_batch_id"), F.col("n").alias("n_first"))
     out = later.join(n_mine, "batch_id", "left").join(n_first, "first_batch_id", "left").join(
         matches, "batch_id", "left")
     same = (F.col("n_mine").isNotNull() & F.col("n_first").isNotNull()

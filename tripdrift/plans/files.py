@@ -28,21 +28,28 @@ def enrich_batch(df: DataFrame, schema: ExpectedSchema) -> DataFrame:
     return enrich.enrich_trips(typed, cols)
 
 
-def load_files(spark: SparkSession, paths: list[str], schema: ExpectedSchema, target: str,
-               on_error: str = "skip") -> list[tuple[str, str]]:
+def load_files(spark: SparkSession, paths: list[str], schema: ExpectedSchema, target: str | None,
+               on_error: str = "skip", format: str | None = None,
+               options: dict[str, str] | None = None) -> list[tuple[str, str]]:
     """Append every readable, accepted file to the collection at ``target``; return the
-    (path, reason) of every file that was skipped."""
+    (path, reason) of every file that was skipped.
+
+    With a ``format`` the rows go to that outside store, described by ``options``.
+    """
     read = csvfiles.read_batches(spark, paths, on_error=on_error)
     skipped = list(read.skipped)
     for path, df in read.frames:
         try:
-            docs = collection.to_documents(enrich_batch(df, schema))
+            rows = enrich_batch(df, schema)
         except conform.MissingColumnsError as err:
             if on_error == "raise":
                 raise
             skipped.append((path, str(err)))
             continue
-        collection.append(docs, target, path)
+        if format:
+            collection.append_rows(rows, format, options or {}, path)
+        else:
+            collection.append(collection.to_documents(rows), target, path)
     return skipped
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import time as ftime
@@ -61,10 +61,10 @@ def batch_status(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) ->
     return j.select("batch_id", status.alias("status"), missing.alias("missing"))
 
 
-def batch_outcomes(files: DataFrame, lines: DataFrame, schema: ExpectedSchema) -> DataFrame:
-    """:func:`batch_status` plus rows: the non-blank data lines a loaded batch stores
+def batch_outcomes(files: DataFrame, lines: DataFrame, schema: ExpectedSchema, stored: DataFrame) -> DataFrame:
+    """:func:`batch_status` plus rows: how many of a loaded batch's documents are ``stored``
     (a header-only batch loads 0 rows; other statuses store 0)."""
-    counts = feed.records(lines).groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     return batch_status(files, lines, schema).join(counts, "batch_id", "left").select(
         "batch_id", "status", "missing",
         F.when(F.col("status") == "loaded", F.coalesce(F.col("n"), F.lit(0)))
@@ -139,14 +139,14 @@ SELECT *, {_DERIVED_SQL} FROM c"""
 # ---- document collection loads ---------------------------------------------------
 
 def load_batches(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema, target: str,
-                 batch_ids: list[int] | None = None, replace: bool = False) -> None:
-    """Store every accepted batch among ``batch_ids`` (all when None) in the collection.
+                 batches: DataFrame | None = None, replace: bool = False) -> None:
+    """Store every accepted batch whose ``batch_id`` is in ``batches`` (all when None) in the collection.
 
     Each batch is its own ``_batch`` partition.  With ``replace``, the write is
     a dynamic partition overwrite, so storing a batch again leaves one copy.
     """
-    if batch_ids is not None:
-        lines = lines.where(F.col("batch_id").isin(batch_ids))
+    if batches is not None:
+        lines = lines.join(batches, "batch_id", "left_semi")
     layouts = feeddocs.batch_layouts(lines, schema)
     docs = feeddocs.feed_documents(lines, schema, layouts).withColumn(
         collection.BATCH, F.col("batch_id").cast("string"))
@@ -157,7 +157,11 @@ def load_batches(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema,
 
 
 def _stored_trips(spark: SparkSession, target: str, schema: ExpectedSchema) -> DataFrame:
-    return feeddocs.documents_as_trips(collection.read_collection(spark, target), schema)
+    return feeddocs.documents_as_trips(_stored(spark, target), schema)
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    return collection.read_collection(spark, target, feeddocs.STORED_SCHEMA)
 
 
 def evolving_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -187,8 +191,8 @@ def guarded_ingest(spark: SparkSession, root: str) -> DataFrame:
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "guarded_ingest")
     lines = delivered_lines(spark, root)
-    outcomes = batch_outcomes(manifest(spark, root), lines, schema)
     load_batches(spark, lines, schema, f"{target}/collection")
+    outcomes = batch_outcomes(manifest(spark, root), lines, schema, _stored(spark, f"{target}/collection"))
     _write_table(outcomes, f"{target}/outcomes")
     return spark.read.parquet(f"{target}/outcomes")
 
@@ -206,61 +210,63 @@ SELECT f.batch_id,
 FROM feed_files f LEFT JOIN h USING (batch_id) LEFT JOIN n USING (batch_id)"""
 
 
-def _committed(spark: SparkSession, log: str) -> DataFrame | None:
+def _read_log(spark: SparkSession, log: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(log).select("batch_id")
+        return spark.read.parquet(log)
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
         return None
 
 
+STEP_BYTES = 1 << 38
+
+
 def ingest_resumable(spark: SparkSession, files: DataFrame, lines: DataFrame, schema: ExpectedSchema,
-                     target: str, chunk_batches: int = 8, max_chunks: int | None = None) -> bool:
+                     target: str, step_bytes: int = STEP_BYTES, max_steps: int | None = None) -> bool:
     """Restartable load of all listed batches into the collection at ``<target>/collection``.
 
-    Each step takes the ``chunk_batches`` earliest-arrived batches not yet in
-    the commit log ``<target>/committed`` (a distributed top-k; only those ids
-    reach the driver), writes their documents as a dynamic overwrite of exactly
-    their partitions, then appends their ids to the commit log.  A restart skips
-    committed batches; a chunk cut short before its log entry is written again
-    and replaces whatever part of it reached storage, so every batch ends up
-    stored exactly once.
+    Each step takes the earliest-arrived batches not yet in the commit log
+    ``<target>/committed``, about ``step_bytes`` of them by their listed sizes,
+    writes their documents as a dynamic overwrite of exactly their partitions,
+    then appends their ids to the commit log.  A restart skips committed
+    batches; a step cut short before its log entry is written again and replaces
+    whatever part of it reached storage, so every batch ends up stored exactly
+    once.  A batch without lines waits: it is loaded once its lines turn up.
 
-    ``max_chunks`` bounds the work of one run.  Returns True when no listed
+    ``max_steps`` bounds the work of one run.  Returns True when no delivered
     batch is left uncommitted.
     """
     log = f"{target}/committed"
-    done_chunks = 0
+    delivered = lines.where("line_no = 0").select("batch_id")
+    arrival = F.coalesce(F.unix_micros("arrived_at"), F.lit(0))
+    steps = 0
     while True:
-        committed = _committed(spark, log)
-        pending = files.select("batch_id", "arrived_at")
-        if committed is not None:
+        pending = files.select("batch_id", "arrived_at", "byte_size").join(delivered, "batch_id", "left_semi")
+        if (committed := _read_log(spark, log)) is not None:
             pending = pending.join(committed, "batch_id", "left_anti")
-        chunk = [r["batch_id"] for r in
-                 pending.orderBy("arrived_at", "batch_id").limit(chunk_batches).collect()]
-        if not chunk:
+        pending = pending.checkpoint()
+        size = pending.agg(F.sum(F.coalesce("byte_size", F.lit(1)))).first()[0]
+        if size is None:
             return True
-        if max_chunks is not None and done_chunks >= max_chunks:
+        if max_steps is not None and steps >= max_steps:
             return False
-        load_batches(spark, lines, schema, f"{target}/collection", chunk, replace=True)
-        spark.createDataFrame([(b,) for b in chunk], "batch_id bigint").write.mode("append").parquet(log)
-        done_chunks += 1
-
-
-RESUME_CHUNK_BATCHES = 8
+        share = min(1.0, step_bytes / max(size, 1))
+        until = pending.agg(F.percentile_approx(arrival, F.lit(share), F.lit(10_000))).first()[0]
+        step = pending.where(arrival <= until).select("batch_id")
+        load_batches(spark, lines, schema, f"{target}/collection", step, replace=True)
+        step.write.mode("append").parquet(log)
+        steps += 1
 
 
 def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Run the restartable load one chunk per run until nothing is left; report documents per batch."""
+    """Run the restartable load one step per run until nothing is left; report documents per batch."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "resumable_ingest")
     files, lines = manifest(spark, root), delivered_lines(spark, root)
-    while not ingest_resumable(spark, files, lines, schema, target,
-                               chunk_batches=RESUME_CHUNK_BATCHES, max_chunks=1):
+    while not ingest_resumable(spark, files, lines, schema, target, max_steps=1):
         pass
-    stored = collection.read_collection(spark, f"{target}/collection")
-    return stored.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    return _stored(spark, f"{target}/collection").groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
 RESUMABLE_INGEST_SQL = f"""
@@ -299,7 +305,7 @@ def _append_and_read(spark: SparkSession, lines: DataFrame, schema: ExpectedSche
     docs = feeddocs.feed_documents(lines, schema, layouts).withColumns({
         collection.BATCH: F.col("batch_id").cast("string"), "_load": F.lit(load)})
     collection.append(docs, target)
-    stored = collection.read_collection(spark, target)
+    stored = _stored(spark, target)
     if batch_id is not None:
         stored = stored.where(F.col(collection.BATCH) == str(batch_id))
     stored = stored.where(F.col("_load") == load)
@@ -335,25 +341,42 @@ def redelivery_replace_load(spark: SparkSession, root: str) -> DataFrame:
     target = new_run_dir(spark, "redelivery_replace_load")
     files, lines = manifest(spark, root), delivered_lines(spark, root)
     replace_by_path(files, lines, schema, target)
-    stored = spark.read.parquet(target)
-    return stored.select("file_path", "batch_id", "line_no", *schema.names)
+    return current_rows(spark, target, schema)
 
 
 def replace_by_path(files: DataFrame, lines: DataFrame, schema: ExpectedSchema, target: str) -> None:
-    """Write the last accepted delivery of each file path over that path's partition.
+    """Add the accepted deliveries in ``files``; the last one of each file path becomes current.
 
-    Partitions of paths without an accepted delivery in ``files`` are left as
-    they are; running again with the same batches gives the same table.
+    Rows go to ``<target>/rows`` under the id of this run, and then all its
+    accepted deliveries to the record ``<target>/deliveries``, which decides what
+    :func:`current_rows` returns.  A delivery without data lines so leaves its
+    path empty, recorded batches are not stored again, and rows of a run that was
+    cut short are never read.
     """
+    spark, run = files.sparkSession, uuid.uuid4().hex
     accepted = conform.locate(feed.headers(lines), schema).where(F.size("missing") == 0).select("batch_id")
-    ranked = files.join(accepted, "batch_id").withColumn(
-        "__r", F.row_number().over(Window.partitionBy("file_path").orderBy(
-            F.col("arrived_at").desc(), F.col("batch_id").desc())))
-    winners = ranked.where("__r = 1").select("batch_id", "file_path")
-    rows = conform.conformed_rows(lines, schema).join(winners, "batch_id")
-    (rows.select("file_path", "batch_id", "line_no", *schema.names).hint("rebalance", "file_path")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_path").parquet(target))
+    new = files.select("file_path", "batch_id", "arrived_at").join(accepted, "batch_id", "left_semi")
+    if (record := _read_log(spark, f"{target}/deliveries")) is not None:
+        new = new.join(record, "batch_id", "left_anti")
+    new = new.withColumn("run", F.lit(run)).checkpoint()
+    rows = conform.conformed_rows(lines, schema).join(_latest(new).select("file_path", "batch_id", "run"), "batch_id")
+    (rows.select("file_path", "batch_id", "line_no", *schema.names, "run")
+     .write.mode("append").partitionBy("run").parquet(f"{target}/rows"))
+    new.write.mode("append").parquet(f"{target}/deliveries")
+
+
+def _latest(deliveries: DataFrame) -> DataFrame:
+    """The last delivery of each file path."""
+    last = F.max(F.struct("arrived_at", "batch_id", "run")).alias("last")
+    return deliveries.groupBy("file_path").agg(last).select("file_path", "last.batch_id", "last.run")
+
+
+def current_rows(spark: SparkSession, target: str, schema: ExpectedSchema) -> DataFrame:
+    """Rows of the last accepted delivery of every file path."""
+    stored = f"file_path string, batch_id bigint, line_no bigint, {schema.ddl()}, run string"
+    current = _latest(spark.read.parquet(f"{target}/deliveries"))
+    return spark.read.schema(stored).parquet(f"{target}/rows").join(
+        current, ["file_path", "batch_id", "run"], "left_semi").select("file_path", "batch_id", "line_no", *schema.names)
 
 
 ACCEPTED_BATCHES_SQL = f"""

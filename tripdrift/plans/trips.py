@@ -256,11 +256,11 @@ FROM {_DEDUP} t GROUP BY 1"""
 def pickup_zone_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per pickup zone: trips, fare total, mean distance and share of all trips.
 
-    The hot zone is reduced by partial aggregation in every task; the total is a
-    scalar subquery, so no global window or single-partition step is needed.
+    The hot zone is reduced by partial aggregation in every task.  The total adds
+    up the zones' counts, one row for each of a few hundred zones.
     """
     t = _unique_trips(spark, root, "PULocationID", "fare_amount", "trip_distance")
-    total = t.select(F.count(F.lit(1))).scalar()
+    total = F.sum("trips").over(Window.partitionBy())
     return t.groupBy("PULocationID").agg(
         F.count(F.lit(1)).alias("trips"),
         F.sum("fare_amount").alias("fare_total"),

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from .functions import casts
 
-# Bound on the expected-schema table; it describes columns, not data.
-MAX_EXPECTED_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class ExpectedColumn:
@@ -34,11 +31,8 @@ class ExpectedSchema:
         rows = (
             target_columns.select("column_name", "position", "type_name", "required")
             .orderBy("position")
-            .limit(MAX_EXPECTED_COLUMNS + 1)
             .collect()
         )
-        if len(rows) > MAX_EXPECTED_COLUMNS:
-            raise ValueError("expected schema table is larger than a schema can be")
         cols = tuple(
             ExpectedColumn(r["column_name"], r["type_name"].lower(), bool(r["required"]))
             for r in rows

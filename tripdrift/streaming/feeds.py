@@ -4,9 +4,8 @@ The manifest arrives as a stream; the delivered text is a static table joined
 per micro-batch.  Every micro-batch stores its accepted batches in the
 document collection (one partition per batch, overwritten on replay, so a
 replayed micro-batch leaves one copy) and records the outcome of every batch
-in an outcome log partitioned by micro-batch.  The per-feed audit is
-recomputed from the outcome log after each micro-batch; the log is the state
-that survives restarts, and it holds one row per delivery.
+in an outcome log partitioned by micro-batch.  The log survives restarts and
+holds one row per delivery; the per-feed audit is read from it.
 """
 
 from __future__ import annotations
@@ -17,16 +16,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..plans.ingest import batch_outcomes, load_batches
 from ..schema import ExpectedSchema
-from ..tables import spread
+from ..sources import feed
 from . import sinks
 
 MICRO_BATCH = "_micro_batch"
 
 
-def feed_audit(outcomes: DataFrame, files: DataFrame) -> DataFrame:
-    """Per feed: batches, loaded, rejected, unreadable, and rows stored."""
-    j = outcomes.join(files.select("batch_id", "feed"), "batch_id")
-    return j.groupBy("feed").agg(
+def read_feed_audit(spark: SparkSession, target: str) -> DataFrame:
+    """Per feed, over all deliveries so far: batches, loaded, rejected, unreadable, and rows stored."""
+    return spark.read.parquet(f"{target}/outcomes").groupBy("feed").agg(
         F.count(F.lit(1)).alias("batches"),
         F.count(F.when(F.col("status") == "loaded", 1)).alias("loaded"),
         F.count(F.when(F.col("status") == "rejected", 1)).alias("rejected"),
@@ -37,26 +35,19 @@ def feed_audit(outcomes: DataFrame, files: DataFrame) -> DataFrame:
 
 def start_feed_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, schema: ExpectedSchema,
                       target: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Load each arriving delivery into ``<target>/collection``; outcomes go to
-    ``<target>/outcomes`` and the running per-feed audit to ``<target>/audit``."""
+    """Load each arriving delivery into ``<target>/collection``; outcomes go to ``<target>/outcomes``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The arriving deliveries and their lines feed several writes; keep them
-        # for the micro-batch.  The ids of the arriving deliveries are bounded by
-        # the trigger's file limit; filtering on them lets the scan of the
-        # delivered text skip row groups and partitions of other batches.
+        # for the micro-batch.
         arrived = batch.select("batch_id", "feed", "byte_size").persist()
-        ids = [r["batch_id"] for r in arrived.select("batch_id").collect()]
-        mine = spread(lines.where(F.col("batch_id").isin(ids))).persist()
-        outcomes = batch_outcomes(arrived, mine, schema)
+        mine = lines.join(arrived, "batch_id", "left_semi").persist()
+        outcomes = batch_outcomes(arrived, mine, schema, feed.records(mine))
         load_batches(spark, mine, schema, f"{target}/collection", replace=True)
         (outcomes.join(arrived.select("batch_id", "feed"), "batch_id")
          .withColumn(MICRO_BATCH, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(MICRO_BATCH)
          .parquet(f"{target}/outcomes"))
-        log = spark.read.parquet(f"{target}/outcomes")
-        feed_audit(log.drop("feed"), log.select("batch_id", "feed")).write.mode("overwrite").parquet(
-            f"{target}/audit")
         mine.unpersist()
         arrived.unpersist()
 

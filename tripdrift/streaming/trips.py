@@ -31,11 +31,20 @@ def monthly_distinct_trips(trips: DataFrame) -> DataFrame:
 
 def hourly_counts(trips: DataFrame, lateness: str = "1 hour") -> DataFrame:
     """Trips per pickup hour; an hour closes once the watermark (latest pickup seen minus
-    ``lateness``) passes its end, and rows arriving after that are dropped."""
+    ``lateness``) passes its end, and rows arriving after that are dropped.
+
+    A pickup later than its own landing is a clock error.  It would move the
+    watermark years ahead, so such trips are left to :func:`future_pickups`.
+    """
     return (
-        trips.select("trip_id", "tpep_pickup_datetime")
+        trips.where("tpep_pickup_datetime <= loaded_at").select("trip_id", "tpep_pickup_datetime")
         .withWatermark("tpep_pickup_datetime", lateness)
         .groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w"))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(F.col("w.start").alias("hour_start"), F.col("w.end").alias("hour_end"), "trips")
     )
+
+
+def future_pickups(trips: DataFrame) -> DataFrame:
+    """Arriving trips picked up after they were landed, which no hourly count holds."""
+    return trips.where("tpep_pickup_datetime > loaded_at").select("trip_id", "tpep_pickup_datetime", "loaded_at")

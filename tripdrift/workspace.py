@@ -2,10 +2,8 @@
 
 Jobs that store data (collections, conformed tables, quarantine tables, commit
 logs, stream checkpoints) need a folder every executor can reach.  On a cluster
-that is the shared folder named by ``spark.checkpoint.dir``.  When the session
-names none, jobs write under the session's warehouse directory, where Spark
-itself keeps managed tables; the library never picks a machine-local
-temporary folder.
+that is the shared folder named by ``spark.checkpoint.dir``.  The library never
+picks a folder itself: jobs fail with a clear message when none is named.
 """
 
 from __future__ import annotations
@@ -23,9 +21,6 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-    if warehouse:
-        return warehouse.rstrip("/") + "/_tripdrift"
     raise RuntimeError(
         "spark.checkpoint.dir is not set: jobs that store tables need a shared folder"
     )
