@@ -209,8 +209,13 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     bands = signed.where("set_id IS NOT NULL").select("set_id", F.explode("keys").alias("key"))
     leaders = bands.groupBy("key").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last")
-    near = bands.join(leaders, "key").where("set_id <> lead").select(F.col("set_id").alias("a"), F.col("lead").alias("b"))
-    blocks = connected_components(near).select(F.col("node").alias("set_id"), F.col("component").alias("block")).checkpoint()
+    # A set's leads, one for each band at most, belong together; so only leads need to be connected.
+    led = bands.join(leaders, "key").groupBy("set_id").agg(F.collect_set("lead").alias("leads")).select(
+        "set_id", F.array_min("leads").alias("lead"), "leads").checkpoint()
+    ties = led.select(F.col("lead").alias("a"), F.explode("leads").alias("b")).where("a <> b").distinct()
+    tied = sent_if_small(connected_components(ties))
+    blocks = led.join(tied, F.col("lead") == F.col("node"), "left").select(
+        "set_id", F.coalesce("component", "lead").alias("block")).checkpoint()
 
     read = sets.join(blocks, "set_id").select(F.col("first_id").alias("_id")).distinct()
     texts = documents.join(sent_if_small(read), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
