@@ -153,7 +153,8 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     item = " ".join(prose(rng, 40))
     copy = texts[clean[0]].split()
     copy[30] = "changed"  # no run of 50 words is the same
-    extra = [(2000, " ".join(copy)), (2001, " ".join(prose(rng, 80)) + " " + item + " " + " ".join(prose(rng, 80)))]
+    extra = [(2000, " ".join(copy)),
+             (2001, " ".join(["kind", "flower"] + prose(rng, 80)) + " " + item + " " + " ".join(prose(rng, 80)))]
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     documents = [(i, t, "en", "made up", len(t)) for i, t in rows + extra]
     spark.createDataFrame(documents, columns).write.parquet(str(tmp_path / "documents.parquet"))
@@ -173,6 +174,7 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     assert len(kept["toxicity"] - toxic) >= 0.98 * (len(clean) + 2)
     assert 2000 not in kept["near_duplicates"]
     assert kept["near_duplicates"] >= kept["toxicity"] - {2000}
+    assert 2001 in kept["toxicity"]  # it has the words of clean texts
     assert kept["near_duplicates"] - kept["decontamination"] == {2001}
     assert docs.where(F.length("text") != F.col("n_chars")).isEmpty()
 
