@@ -118,6 +118,31 @@ def test_later_runs_go_and_first_ones_stay(spark):
     assert by_id[1].score == "x"
 
 
+def brute_removed(rows: list[tuple[int, str]]) -> dict[int, str]:
+    """Words left of each text without the 50-word runs that it shares with an earlier document or place."""
+    first: dict[tuple, tuple[int, int]] = {}
+    left = {}
+    for doc_id, text in sorted(rows):
+        words, cut = text.split(), set()
+        for at in range(len(words) - 49):
+            doc, place = first.setdefault(tuple(words[at : at + 50]), (doc_id, at))
+            if doc < doc_id or at >= place + 50:
+                cut.update(range(at, at + 50))
+        left[doc_id] = " ".join(w for n, w in enumerate(words) if n not in cut)
+    return left
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_cut_passages_equal_comparing_all_runs(spark, seed):
+    """Texts put together from a few long sentences, so that their runs overlap in many ways, and very regular ones."""
+    rng = random.Random(seed)
+    sentences = [prose(rng, rng.choice([12, 26, 30, 49, 50, 51, 80])) for _ in range(14)]
+    rows = [(i, " ".join(w for s in rng.choices(sentences, k=rng.randrange(1, 9)) for w in s)) for i in range(60)]
+    rows += [(100, "a " * 200), (101, "a b " * 40), (102, "b a " * 70 + " ".join(sentences[0] * 9)), (103, "a " * 49)]
+    got = remove_repeated_lines(table(spark, rows)).collect()
+    assert {r.doc_id: " ".join(r.text.split()) for r in got} == brute_removed(rows)
+
+
 def test_a_passage_repeated_within_one_document_is_cut(spark):
     rng = random.Random(12)
     passage, between = prose(rng, 90), prose(rng, 40)
@@ -129,7 +154,7 @@ def test_a_passage_repeated_within_one_document_is_cut(spark):
 def test_very_common_passage_is_cut_everywhere_but_once(spark):
     rng = random.Random(13)
     passage = prose(rng, 60)
-    own = {i: prose(rng, 30) for i in range(1, 200)}
+    own = {i: [f"own{i}", *prose(rng, 30)] for i in range(1, 200)}
     got = remove_repeated_lines(table(spark, [(i, " ".join(passage + words)) for i, words in own.items()])).collect()
     assert {r.doc_id: r.text.split() for r in got} == {1: passage + own[1]} | {i: own[i] for i in own if i > 1}
 

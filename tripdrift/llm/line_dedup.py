@@ -2,10 +2,14 @@
 
 Texts wrap their lines at different places, and a passage may begin within
 one, so a line here is any run of ``LINE_WORDS`` words.  Of the hashes of all
-such lines in a window the smallest is kept as a fingerprint; a repeated run
-of ``RUN_WORDS`` words or more spans a whole window and so shares one for
-certain.  Fingerprints are joined with their first occurrence, the match is
-extended word by word both ways, and the later run is deleted.
+such lines in a window of ``RUN_WORDS`` words the smallest is kept as a
+fingerprint, so a repeated run shares one for certain in each of its windows.
+
+Neighbouring windows mostly have the same fingerprint.  It is extended both
+ways to the passage that these windows cover, and joined on its hash with the
+same fingerprints elsewhere.  Where the passages are the same, the later one
+is a repeat.  Where only the fingerprints are, a run begins or ends nearby,
+and the windows are compared one by one.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdrift.llm.graphs import join_few, sent_if_small
@@ -32,12 +36,19 @@ def line_hashes(words: np.ndarray) -> np.ndarray:
     return span_hashes(words, starts, starts + LINE_WORDS)
 
 
-def minima(hashes: np.ndarray) -> np.ndarray:
-    """Places of the smallest hash of each window, the last of equal ones."""
+def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints, and the first word and the end of the passage that each one's windows cover.
+
+    A fingerprint is the smallest line hash of a window, the last of equal ones.
+    """
+    hashes = line_hashes(words)
     if len(hashes) < WINDOW:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(hashes[::-1], WINDOW)
-    return np.unique(len(hashes) - 1 - (windows.argmin(axis=1) + np.arange(len(windows))))
+    at = (len(hashes) - 1 - windows.argmin(axis=1) - np.arange(len(windows)))[::-1]
+    change = np.flatnonzero(at[1:] != at[:-1]) + 1
+    starts = np.append(0, change)
+    return hashes[at[starts]], starts, np.append(change, len(at)) - 1 + RUN_WORDS
 
 
 def texts_of_words(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -49,75 +60,68 @@ def texts_of_words(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """``line`` (hash), ``doc_id`` and ``at`` (word) of every fingerprint."""
-    def winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``line`` (hash) of every fingerprint, and ``start``, ``end`` and hash of its ``passage``."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for block in text_blocks(batch["text"]):
                 chosen = []
                 for n, (words, _, _) in enumerate(texts_of_words(block)):
-                    hashes = line_hashes(words)
-                    at = minima(hashes)
-                    chosen.append((hashes[at].view(np.int64), np.full(len(at), ids[block.first + n]), at))
+                    lines, starts, ends = winnow(words)
+                    chosen.append((lines.view(np.int64), span_hashes(words, starts, ends).view(np.int64),
+                                   np.full(len(lines), ids[block.first + n]), starts, ends))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*chosen)],
-                                                 ["line", "doc_id", "at"])
+                                                 ["line", "passage", "doc_id", "start", "end"])
+
+    return documents.mapInArrow(mark, "line long, passage long, doc_id long, start long, end long")
+
 
-    return documents.mapInArrow(winnow, "line long, doc_id long, at long")
+def holding(words: np.ndarray, passages: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the passages that these words have there; others are from another text of the same id."""
+    starts, ends, hashes = (passages.values.field(x).to_numpy() for x in ("start", "end", "passage"))
+    inside = ends <= len(words)
+    starts, ends, hashes = starts[inside], ends[inside], hashes[inside]
+    same = span_hashes(words, starts, ends).view(np.int64) == hashes
+    return starts[same], ends[same]
 
 
-def surroundings(requests: DataFrame) -> DataFrame:
-    """The word hashes around the places ``ats`` of each text: a window's worth ``before`` and ``after`` the line."""
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def single_windows(requests: DataFrame) -> DataFrame:
+    """Every run of ``RUN_WORDS`` words within the ``_passages`` of each text, as a passage of its own."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: list[tuple] = []
+            ids = batch["doc_id"].to_numpy()
             for block in text_blocks(batch["text"]):
+                found = []
                 for n, (words, _, _) in enumerate(texts_of_words(block)):
-                    for at in batch["ats"][block.first + n].as_py():
-                        rows.append((batch["doc_id"][block.first + n].as_py(), at,
-                                     words[max(0, at - WINDOW) : at].tobytes(),
-                                     words[at + LINE_WORDS : at + LINE_WORDS + WINDOW].tobytes()))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
-                    ["first_id", "first_at", "before", "after"])
+                    starts, ends = holding(words, batch["_passages"][block.first + n])
+                    at = np.concatenate([np.zeros(0, np.int64), *map(np.arange, starts, ends - RUN_WORDS + 1)])
+                    found.append((span_hashes(words, at, at + RUN_WORDS).view(np.int64),
+                                  np.full(len(at), ids[block.first + n]), at, at + RUN_WORDS))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
+                                                 ["passage", "doc_id", "start", "end"])
 
-    return requests.mapInArrow(fetch, "first_id long, first_at long, before binary, after binary")
+    return requests.mapInArrow(cut, "passage long, doc_id long, start long, end long")
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the common beginning."""
-    n = min(len(a), len(b))
-    differ = np.flatnonzero(a[:n] != b[:n])
-    return int(differ[0]) if len(differ) else n
+def is_repeat() -> F.Column:
+    """Whether a passage lies in a later document than the ``first`` one like it, or clear of it in the same."""
+    return (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + RUN_WORDS)
 
 
-def repeated_runs(words: np.ndarray, matches: list[dict]) -> list[tuple[int, int]]:
-    """Runs of words to delete, if they come to ``RUN_WORDS``.
-
-    A match with words ``before`` begins a run and one with words ``after``
-    ends it; these are compared to extend the run.
-    """
-    hashes, runs, start = line_hashes(words).view(np.int64), [], None
-    for m in sorted(matches, key=lambda m: m["at"]):
-        at = m["at"]
-        if at >= len(hashes) or hashes[at] != m["line"]:
-            start = None  # found in another text of the same id
-            continue
-        if m["before"] is not None:
-            start = at - alike(words[:at][::-1], np.frombuffer(m["before"], np.uint64)[::-1])
-        if m["after"] is not None and start is not None:
-            end = at + LINE_WORDS
-            end += alike(words[end:], np.frombuffer(m["after"], np.uint64))
-            if runs and start <= runs[-1][1]:
-                start = runs.pop()[0]
+def repeated_runs(words: np.ndarray, passages: pa.ListScalar) -> list[tuple[int, int]]:
+    """The passages joined to runs where they overlap or touch."""
+    runs: list[tuple[int, int]] = []
+    for start, end in sorted(zip(*(x.tolist() for x in holding(words, passages)))):
+        if runs and start <= runs[-1][1]:
+            runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
+        else:
             runs.append((start, end))
-            start = None
-    return [r for r in runs if r[1] - r[0] >= RUN_WORDS]
+    return runs
 
 
 def remove_runs(matched: DataFrame) -> DataFrame:
     """Delete the repeated runs of each text; adds ``removed_words``."""
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in matched.drop("_matches").schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in matched.drop("_passages").schema)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,52 +129,54 @@ def remove_runs(matched: DataFrame) -> DataFrame:
             for block in text_blocks(batch["text"]):
                 for n, (words, starts, ends) in enumerate(texts_of_words(block)):
                     data = block.data[block.starts[n] : block.starts[n + 1]]
-                    runs = repeated_runs(words, batch["_matches"][block.first + n].as_py())
+                    runs = repeated_runs(words, batch["_passages"][block.first + n])
                     kept, done = [], 0
                     for a, b in runs:  # with the white space after a run
                         kept.append(data[done : starts[a]])
                         done = starts[b] if b < len(starts) else len(data)
                     texts.append((b"".join(kept) + data[done:]).decode())
                     removed.append(sum(b - a for a, b in runs))
-            columns = {name: batch[name] for name in batch.schema.names if name != "_matches"}
+            columns = {name: batch[name] for name in batch.schema.names if name != "_passages"}
             columns |= {"text": pa.array(texts, pa.string()), "removed_words": pa.array(removed, pa.int64())}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     return matched.mapInArrow(rewrite, f"{schema}, removed_words long")
 
 
+def by_document(passages: DataFrame) -> DataFrame:
+    """One row for each document with all its ``_passages``."""
+    return passages.groupBy(F.col("doc_id").alias("_id")).agg(
+        F.collect_list(F.struct("start", "end", "passage")).alias("_passages"))
+
+
 def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     """Delete every run of 50 words or more that an earlier document, or place, has; adds ``removed_words``.
 
     The first occurrence in order of ``doc_id`` and place stays, so a later
-    exact copy loses its whole text.  A run is compared with the first text
-    that has its fingerprint; if that one shares less than 50 words of it, a
-    later text with the whole run is not found.  Rows that repeat an id are taken for one
+    exact copy loses its whole text.  Rows that repeat an id are taken for one
     document, whose own copies don't count as repeats.  Documents without id
     or text are left alone, all other columns are kept, and ``removed_words``
     is replaced if there is such a column.
     """
-    documents = documents.drop("removed_words", "_matches", "_id")
+    documents = documents.drop("removed_words", "_passages", "_id")
     keyed = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
     marks = fingerprints(keyed)
-    first = marks.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    repeats = marks.join(first.select("line", "first"), "line").where(
-        "doc_id > first.doc_id OR at > first.at").select(
-        "doc_id", "at", "line", F.col("first.doc_id").alias("first_id"), F.col("first.at").alias("first_at")).distinct()
-    # Only the outer matches of a run need to be extended.
-    order = Window.partitionBy("doc_id").orderBy("at")
-    ends = repeats.withColumns({
-        "opens": F.coalesce(F.col("at") - F.lag("at").over(order) > WINDOW, F.lit(True)),
-        "closes": F.coalesce(F.lead("at").over(order) - F.col("at") > WINDOW, F.lit(True))}).checkpoint()
-    places = ends.where("opens OR closes").select("first_id", "first_at").distinct().groupBy(
-        F.col("first_id").alias("_id")).agg(F.collect_list("first_at").alias("ats"))
-    around = surroundings(join_few(keyed, places).select("doc_id", "text", "ats")).dropDuplicates(["first_id", "first_at"])
-    matches = ends.where("opens OR closes").join(around, ["first_id", "first_at"], "left").groupBy(F.col("doc_id").alias("_id")).agg(
-        F.collect_list(F.struct("at", "line", F.when(F.col("opens"), F.col("before")).alias("before"),
-                                F.when(F.col("closes"), F.col("after")).alias("after"))).alias("_matches")).checkpoint()
-    ids = matches.select("_id")
-    touched = remove_runs(join_few(documents.where("text IS NOT NULL"), matches).drop("_id"))
+    earliest = F.min(F.struct("doc_id", "start")).alias("first")
+    passages = marks.groupBy("line", "passage").agg(earliest, F.count("*").alias("n"))
+    lines = passages.groupBy("line").agg(F.sum("n").alias("n"), (F.count("*") > 1).alias("differ")).where("n > 1")
+    known = passages.drop("n").join(lines.drop("n"), "line")
+    shared = marks.join(known, ["line", "passage"]).withColumn("repeat", is_repeat()).where("repeat OR differ").select(
+        "doc_id", "start", "end", "passage", "repeat").checkpoint()
+
+    # A passage that repeats none as a whole may still do so in part.
+    windows = single_windows(join_few(keyed, by_document(shared.where("NOT repeat")).checkpoint())).checkpoint()
+    first = windows.groupBy("passage").agg(earliest, F.count("*").alias("n")).where("n > 1").drop("n")
+    parts = windows.join(first, "passage").where(is_repeat())
+
+    repeats = by_document(shared.where("repeat").drop("repeat").unionByName(parts.drop("first"))).checkpoint()
+    ids = repeats.select("_id")
+    touched = remove_runs(join_few(documents.where("text IS NOT NULL"), repeats).drop("_id"))
     rest = documents.join(sent_if_small(ids), F.col("doc_id") == F.col("_id"), "left_anti").unionByName(
         documents.join(sent_if_small(ids), F.col("doc_id") == F.col("_id"), "left_semi").where("text IS NULL"))
     return touched.unionByName(rest.withColumn("removed_words", F.lit(0).cast("long")))
