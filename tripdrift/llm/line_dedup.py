@@ -28,6 +28,8 @@ from tripdrift.tables import read_table
 RUN_WORDS = 50
 LINE_WORDS = 25
 WINDOW = RUN_WORDS - LINE_WORDS + 1  # lines that begin within a run of RUN_WORDS
+PASSAGES = "passage long, doc_id long, start long, end long, again boolean"
+REPEAT = "(doc_id > first_id OR again)"
 
 
 def line_hashes(words: np.ndarray) -> np.ndarray:
@@ -36,19 +38,33 @@ def line_hashes(words: np.ndarray) -> np.ndarray:
     return span_hashes(words, starts, starts + LINE_WORDS)
 
 
+def window_minima(hashes: np.ndarray) -> np.ndarray:
+    """Smallest hash of each window of ``WINDOW`` lines, from the minima of windows half as wide."""
+    width = 1
+    while 2 * width <= WINDOW:
+        hashes, width = np.minimum(hashes[:-width], hashes[width:]), 2 * width
+    return np.minimum(hashes[: len(hashes) - (WINDOW - width)], hashes[WINDOW - width :])
+
+
 def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints, and the first word and the end of the passage that each one's windows cover.
 
-    A fingerprint is the smallest line hash of a window, the last of equal ones.
+    Very regular text, which has one fingerprint all along, is cut after every ``WINDOW`` windows.
     """
-    hashes = line_hashes(words)
-    if len(hashes) < WINDOW:
+    if len(words) < RUN_WORDS:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(hashes[::-1], WINDOW)
-    at = (len(hashes) - 1 - windows.argmin(axis=1) - np.arange(len(windows)))[::-1]
-    change = np.flatnonzero(at[1:] != at[:-1]) + 1
-    starts = np.append(0, change)
-    return hashes[at[starts]], starts, np.append(change, len(at)) - 1 + RUN_WORDS
+    smallest = window_minima(line_hashes(words))
+    starts = np.append(0, np.flatnonzero(smallest[1:] != smallest[:-1]) + 1)
+    counts = np.diff(np.append(starts, len(smallest)))
+    if counts.max() > WINDOW:
+        starts = np.concatenate([np.arange(a, a + n, WINDOW) for a, n in zip(starts.tolist(), counts.tolist())])
+    return smallest[starts], starts, np.append(starts[1:], len(smallest)) - 1 + RUN_WORDS
+
+
+def seen_before(passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether the same passage stands in the same text before, clear of this one; ``starts`` ascend."""
+    _, first, which = np.unique(passages, return_index=True, return_inverse=True)
+    return starts >= starts[first][which] + RUN_WORDS
 
 
 def texts_of_words(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -60,7 +76,10 @@ def texts_of_words(block: TextBlock) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """``line`` (hash) of every fingerprint, and ``start``, ``end`` and hash of its ``passage``."""
+    """``line`` (hash) of every fingerprint, and ``start``, ``end`` and hash of its ``passage``.
+
+    ``again`` marks passages that the same text has before.
+    """
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
@@ -68,12 +87,13 @@ def fingerprints(documents: DataFrame) -> DataFrame:
                 chosen = []
                 for n, (words, _, _) in enumerate(texts_of_words(block)):
                     lines, starts, ends = winnow(words)
-                    chosen.append((lines.view(np.int64), span_hashes(words, starts, ends).view(np.int64),
-                                   np.full(len(lines), ids[block.first + n]), starts, ends))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*chosen)],
-                                                 ["line", "passage", "doc_id", "start", "end"])
+                    passages = span_hashes(words, starts, ends).view(np.int64)
+                    chosen.append((lines.view(np.int64), passages, np.full(len(lines), ids[block.first + n]),
+                                   starts, ends, seen_before(passages, starts)))
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*chosen)],
+                                                 ["line", "passage", "doc_id", "start", "end", "again"])
 
-    return documents.mapInArrow(mark, "line long, passage long, doc_id long, start long, end long")
+    return documents.mapInArrow(mark, f"line long, {PASSAGES}")
 
 
 def holding(words: np.ndarray, passages: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
@@ -94,18 +114,14 @@ def single_windows(requests: DataFrame) -> DataFrame:
                 found = []
                 for n, (words, _, _) in enumerate(texts_of_words(block)):
                     starts, ends = holding(words, batch["_passages"][block.first + n])
-                    at = np.concatenate([np.zeros(0, np.int64), *map(np.arange, starts, ends - RUN_WORDS + 1)])
-                    found.append((span_hashes(words, at, at + RUN_WORDS).view(np.int64),
-                                  np.full(len(at), ids[block.first + n]), at, at + RUN_WORDS))
+                    at = np.unique(np.concatenate([np.zeros(0, np.int64), *map(np.arange, starts, ends - RUN_WORDS + 1)]))
+                    passages = span_hashes(words, at, at + RUN_WORDS).view(np.int64)
+                    found.append((passages, np.full(len(at), ids[block.first + n]), at, at + RUN_WORDS,
+                                  seen_before(passages, at)))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)],
-                                                 ["passage", "doc_id", "start", "end"])
-
-    return requests.mapInArrow(cut, "passage long, doc_id long, start long, end long")
-
+                                                 ["passage", "doc_id", "start", "end", "again"])
 
-def is_repeat() -> F.Column:
-    """Whether a passage lies in a later document than the ``first`` one like it, or clear of it in the same."""
-    return (F.col("doc_id") > F.col("first.doc_id")) | (F.col("start") >= F.col("first.start") + RUN_WORDS)
+    return requests.mapInArrow(cut, PASSAGES)
 
 
 def repeated_runs(words: np.ndarray, passages: pa.ListScalar) -> list[tuple[int, int]]:
@@ -162,19 +178,23 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
     marks = fingerprints(keyed)
-    earliest = F.min(F.struct("doc_id", "start")).alias("first")
-    passages = marks.groupBy("line", "passage").agg(earliest, F.count("*").alias("n"))
-    lines = passages.groupBy("line").agg(F.sum("n").alias("n"), (F.count("*") > 1).alias("differ")).where("n > 1")
-    known = passages.drop("n").join(lines.drop("n"), "line")
-    shared = marks.join(known, ["line", "passage"]).withColumn("repeat", is_repeat()).where("repeat OR differ").select(
-        "doc_id", "start", "end", "passage", "repeat").checkpoint()
-
-    # A passage that repeats none as a whole may still do so in part.
-    windows = single_windows(join_few(keyed, by_document(shared.where("NOT repeat")).checkpoint())).checkpoint()
-    first = windows.groupBy("passage").agg(earliest, F.count("*").alias("n")).where("n > 1").drop("n")
-    parts = windows.join(first, "passage").where(is_repeat())
-
-    repeats = by_document(shared.where("repeat").drop("repeat").unionByName(parts.drop("first"))).checkpoint()
+    lines = marks.groupBy("line").agg(
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("passage").alias("low"),
+        F.max("passage").alias("high"), F.max(F.col("end") - F.col("start")).alias("longest")).where("n > 1").select(
+        "line", "first_id", F.expr(f"low <> high OR longest >= {RUN_WORDS + WINDOW - 1}").alias("differ"))
+    shared = marks.join(lines, "line").where(f"differ OR {REPEAT}").drop("line").checkpoint()
+
+    # Where passages of one fingerprint differ, each is a repeat as a whole, or may still be one in part.
+    several = shared.where("differ").drop("first_id")
+    placed = several.join(several.groupBy("passage").agg(F.min("doc_id").alias("first_id")), "passage")
+    in_part = by_document(placed.where(f"NOT {REPEAT}")).checkpoint()
+    windows = single_windows(join_few(keyed, in_part)).checkpoint()
+    first = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+
+    columns = ["doc_id", "start", "end", "passage"]
+    repeats = by_document(
+        shared.where("NOT differ").select(columns).unionByName(placed.where(REPEAT).select(columns)).unionByName(
+            windows.join(first, "passage").where(REPEAT).select(columns))).checkpoint()
     ids = repeats.select("_id")
     touched = remove_runs(join_few(documents.where("text IS NOT NULL"), repeats).drop("_id"))
     rest = documents.join(sent_if_small(ids), F.col("doc_id") == F.col("_id"), "left_anti").unionByName(
