@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdrift.llm.graphs import join_few, sent_if_small
-from tripdrift.llm.textblocks import TextBlock, span_hashes, text_blocks, word_spans
+from tripdrift.llm.textblocks import TextBlock, distinct, mix, span_hashes, text_blocks, word_hashes, word_spans
 from tripdrift.tables import read_table
 
 RUN_WORDS = 50
@@ -32,12 +32,6 @@ PASSAGES = "passage long, doc_id long, start long, end long, again boolean"
 REPEAT = "(doc_id > first_id OR again)"
 
 
-def line_hashes(words: np.ndarray) -> np.ndarray:
-    """Hash of the line that begins at each word."""
-    starts = np.arange(max(0, len(words) - LINE_WORDS + 1))
-    return span_hashes(words, starts, starts + LINE_WORDS)
-
-
 def window_minima(hashes: np.ndarray) -> np.ndarray:
     """Smallest hash of each window of ``WINDOW`` lines, from the minima of windows half as wide."""
     width = 1
@@ -46,23 +40,34 @@ def window_minima(hashes: np.ndarray) -> np.ndarray:
     return np.minimum(hashes[: len(hashes) - (WINDOW - width)], hashes[WINDOW - width :])
 
 
-def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Fingerprints, and the first word and the end of the passage that each one's windows cover.
+def winnow(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fingerprints of several texts, each one's text, and the first word and the end of the passage it stands for.
 
-    Very regular text, which has one fingerprint all along, is cut after every ``WINDOW`` windows.
+    ``first`` has the first word of each text, and the end.  The passage is all
+    that the windows with this fingerprint cover.  Very regular text, which has
+    one fingerprint all along, is cut after every ``WINDOW`` windows.
     """
     if len(words) < RUN_WORDS:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    smallest = window_minima(line_hashes(words))
-    starts = np.append(0, np.flatnonzero(smallest[1:] != smallest[:-1]) + 1)
-    counts = np.diff(np.append(starts, len(smallest)))
-    if counts.max() > WINDOW:
-        starts = np.concatenate([np.arange(a, a + n, WINDOW) for a, n in zip(starts.tolist(), counts.tolist())])
-    return smallest[starts], starts, np.append(starts[1:], len(smallest)) - 1 + RUN_WORDS
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+    lines = np.arange(len(words) - LINE_WORDS + 1)
+    smallest = window_minima(span_hashes(words, lines, lines + LINE_WORDS))
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))[: len(smallest)]
+    windows = np.flatnonzero(np.arange(len(smallest)) + RUN_WORDS <= first[text + 1])  # those within one text
+    smallest, text = smallest[windows], text[windows]
+    new = np.ones(len(windows), bool)
+    new[1:] = (smallest[1:] != smallest[:-1]) | (text[1:] != text[:-1])
+    at = np.flatnonzero(new)
+    counts = np.diff(np.append(at, len(windows)))
+    if (counts > WINDOW).any():
+        at = np.concatenate([np.arange(a, a + n, WINDOW) for a, n in zip(at.tolist(), counts.tolist())])
+    last = np.append(at, len(windows))[1:] - 1
+    return smallest[at], text[at], windows[at], windows[last] + RUN_WORDS
 
 
 def seen_before(passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Whether the same passage stands in the same text before, clear of this one; ``starts`` ascend."""
+    """Whether the same passage stands before, clear of this one; ``starts`` ascend."""
+    if len(distinct(passages)) == len(passages):
+        return np.zeros(len(passages), bool)
     _, first, which = np.unique(passages, return_index=True, return_inverse=True)
     return starts >= starts[first][which] + RUN_WORDS
 
@@ -84,14 +89,14 @@ def fingerprints(documents: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for block in text_blocks(batch["text"]):
-                chosen = []
-                for n, (words, _, _) in enumerate(texts_of_words(block)):
-                    lines, starts, ends = winnow(words)
-                    passages = span_hashes(words, starts, ends).view(np.int64)
-                    chosen.append((lines.view(np.int64), passages, np.full(len(lines), ids[block.first + n]),
-                                   starts, ends, seen_before(passages, starts)))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*chosen)],
-                                                 ["line", "passage", "doc_id", "start", "end", "again"])
+                words, first = word_hashes(block)
+                lines, text, starts, ends = winnow(words, first)
+                passages = span_hashes(words, starts, ends)
+                again = seen_before(mix(passages + mix(text.astype(np.uint64))), starts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(x) for x in (lines.view(np.int64), passages.view(np.int64), ids[block.first + text],
+                                           starts - first[text], ends - first[text], again)],
+                    ["line", "passage", "doc_id", "start", "end", "again"])
 
     return documents.mapInArrow(mark, f"line long, {PASSAGES}")
 
