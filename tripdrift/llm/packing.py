@@ -24,7 +24,7 @@ from tripdrift.tables import read_table
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 GROUP_DOCUMENTS = 4096
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 #: Python's split() also cuts at these four characters, which tokenizers keep.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 PLAIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?")
