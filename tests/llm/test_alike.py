@@ -11,7 +11,7 @@ from tests.llm.made_texts import WORD, prose, shingles, table
 from tripdrift.llm import jaccard_join
 from tripdrift.llm.decontamination import find_contained
 from tripdrift.llm.graphs import connected_components
-from tripdrift.llm.jaccard_join import jaccard_components, link_sets
+from tripdrift.llm.jaccard_join import jaccard_components, link_sets, search_blocks
 from tripdrift.llm.line_dedup import remove_repeated_lines
 
 
@@ -80,6 +80,35 @@ def test_links_connect_what_all_pairs_connect():
     assert groups(link_sets(sets, np.ones(len(sets), bool))) == groups(pairs)
 
 
+def chain(length: int) -> list[np.ndarray]:
+    """Sets of which only neighbours are alike enough to be linked."""
+    values = np.sort(np.random.default_rng(6).integers(0, 1 << 60, 5 * length + 40).astype(np.uint64))
+    return [values[5 * i : 5 * i + 40] for i in range(length)]
+
+
+def test_marked_sets_are_linked_with_unmarked_ones_through_any_of_them():
+    unmarked, between, last = chain(3)
+    marked = np.array([False, True, True])
+    assert (0, 1) in {tuple(sorted(x)) for x in link_sets([unmarked, between, last], marked)}
+    assert (0, 2) in {tuple(sorted(x)) for x in link_sets([unmarked, last, between], marked)}
+
+
+def test_chains_that_end_in_another_part_stay_whole(spark, monkeypatch):
+    """Blocks of near copies, the last of which starts a chain; ids are such that only a block's first set is in both parts."""
+    monkeypatch.setattr(jaccard_join, "PART_SHINGLES", 200)
+    rng = np.random.default_rng(7)
+    rows = []
+    for block in range(0, 400, 10):
+        sets = [rng.integers(0, 1 << 60, 40).astype(np.uint64)]
+        for like, at in ((0, 0), (0, 0), (0, 0), (0, 0), (4, 5), (5, 10)):
+            changed = sets[like].copy()
+            changed[at : at + 5] = rng.integers(0, 1 << 60, 5)
+            sets.append(changed)
+        rows += [(block, 16 * (block + i), np.sort(s).tobytes()) for i, s in enumerate(sets)]
+    links = search_blocks(spark.createDataFrame(rows, "block long, set_id long, shingles binary"))
+    assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 16 * block) for block, i, _ in rows}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(300, 340)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

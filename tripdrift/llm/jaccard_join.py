@@ -121,9 +121,12 @@ def similar(index: InvertedLists, query: np.ndarray, wanted: np.ndarray) -> np.n
 def link_sets(sets: list[np.ndarray], queries: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect everything which searches for the marked sets would connect.
 
-    A set is searched for unless it lies in the largest component: any link
-    between components has an end outside of it, so none is missed.
+    If all sets are marked, those in the largest component are not searched
+    for: any link between components has an end outside of it, so none is
+    missed.  Otherwise that end may be unmarked, and every marked set is
+    searched for.
     """
+    all_marked = bool(queries.all())
     index, component, links = InvertedLists(sets), np.arange(len(sets)), []
     members = np.ones(len(sets), np.int64)
     waiting = list(np.flatnonzero(queries))
@@ -135,7 +138,7 @@ def link_sets(sets: list[np.ndarray], queries: np.ndarray) -> list[tuple[int, in
             if not waiting:
                 break
         q = waiting.pop()
-        if component[q] == largest and members[largest] > 1:
+        if all_marked and component[q] == largest and members[largest] > 1:
             put_off.append(q)
             continue
         for r in similar(index, sets[q], component != component[q]).tolist():
