@@ -1,9 +1,10 @@
 """Licence notices in texts, found by conditional compression.
 
-Blocks of text that mention a licence are compressed with each notice as a raw
-zstandard dictionary.  The notice that shrinks a block most is its candidate;
-the words in which the two differ then decide, since notices of different
-licences can be alike but for a name or a version.
+Around each mention of a licence the words of every notice are looked for,
+across line breaks.  Notices of different licences can be alike but for a name
+or a version, so the telling words must all be there.  The place found is then
+compressed with the notice as a raw zstandard dictionary; of notices close
+to each other, the one that shrinks its place most is reported.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,24 +40,26 @@ NOTICES = {
     "CC-BY-SA-4.0": (("Licensed under CC BY-SA 4.0.",), ({"cc", "by-sa", "4.0"},)),
     "CC-BY-NC-4.0": (("Licensed under CC BY-NC 4.0.",), ({"cc", "by-nc", "4.0"},)),
 }
-MENTION = re.compile(r"licen[sc]e|permission is hereby|redistribution and use", re.I)
-WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
-BLOCK = 400  # a longer line is cut to so many characters around a mention
+MENTION = re.compile(r"licen[sc]e|permission\W+is\W+hereby|redistribution\W+and\W+use", re.I)
+WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
+REACH = 600  # characters before a mention in which its notice may begin
+SLACK = 30  # words by which a notice may be longer than usual, on each side of a mention
+APART = 200  # characters between notices
 LEAST_REDUCTION = 0.2
 LEAST_SHARED = 0.7
 
 FOUND = "start long, end long, license string, reduction double, missing array<string>, added array<string>"
 
 
-def blocks(text: str) -> Iterator[tuple[int, int]]:
-    """Lines that mention a licence, long ones cut around each mention."""
-    done = 0
-    for m in MENTION.finditer(text):
-        if m.start() >= done:
-            start = max(done, text.rfind("\n", 0, m.start()) + 1, m.start() - BLOCK // 2)
-            end = text.find("\n", m.end())
-            done = min(len(text) if end < 0 else end, m.end() + BLOCK // 2)
-            yield start, done
+class Place(NamedTuple):
+    """A notice in a text, with the words missing from and added to it."""
+
+    start: int
+    end: int
+    license: str
+    reduction: float
+    missing: list[str]
+    added: list[str]
 
 
 class NoticeMatcher:
@@ -70,34 +74,57 @@ class NoticeMatcher:
                 level=3, write_content_size=False,
                 dict_data=zstd.ZstdCompressionDict(notice.encode(), dict_type=zstd.DICT_TYPE_RAWCONTENT)))
             for name, (notices, all_marks) in NOTICES.items() for notice, marks in zip(notices, all_marks)]
-
-    def match(self, block: str) -> tuple[str, float, list[str], list[str]] | None:
-        """Licence, size reduction, and words missing from and added to its notice.
-
-        Candidates are tried from the largest reduction on.
-        """
-        data = block.encode("utf-8", "replace")
-        alone = len(self.plain.compress(data))
-        ranked = sorted(((1 - len(c.compress(data)) / alone, name, notice, marks)
-                         for name, notice, marks, c in self.primed), key=lambda x: (-x[0], x[1]))
-        words = WORD.findall(block.lower())
-        for reduction, name, notice, marks in ranked:
-            if reduction < LEAST_REDUCTION:
-                return None
-            same = [m for m in SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks() if m.size]
-            shared = {i for m in same for i in range(m.a, m.a + m.size)}
-            missing = [w for i, w in enumerate(notice) if i not in shared]
-            if len(shared) >= LEAST_SHARED * len(notice) and not marks & set(missing):
-                inside = {i for m in same for i in range(m.b, m.b + m.size)}
-                added = [words[i] for i in range(same[0].b, same[-1].b + same[-1].size) if i not in inside]
-                return name, reduction, missing, added
-        return None
+        self.longest = max(len(notice) for _, notice, _, _ in self.primed)
+
+    def around(self, text: str, mention: int) -> tuple[list[re.Match], int]:
+        """Words around a mention, and the number of those before it."""
+        first, words, before = max(0, mention - REACH), [], 0
+        for word in WORD.finditer(text, first):
+            if word.start() == first > 0:  # perhaps the end of a longer word
+                continue
+            words.append(word)
+            before += word.end() <= mention
+            if len(words) - before == self.longest + SLACK:
+                break
+        return words, before
+
+    def places(self, text: str, mention: int) -> Iterator[Place]:
+        """Every notice around a mention, looked for closely and then more widely."""
+        words, at = self.around(text, mention)
+        spelled = [w[0].lower() for w in words]
+        for name, notice, marks, primed in self.primed:
+            for reach in (len(notice), len(notice) + SLACK):
+                lo = max(0, at - reach)
+                near = spelled[lo : at + reach]
+                if not marks.issubset(near):
+                    continue
+                same = [m for m in SequenceMatcher(None, notice, near, autojunk=False).get_matching_blocks() if m.size]
+                shared = {m.a + i: m.b + i for m in same for i in range(m.size)}
+                missing = [w for i, w in enumerate(notice) if i not in shared]
+                if len(shared) < LEAST_SHARED * len(notice) or marks & set(missing):
+                    continue
+                inside = range(same[0].b, same[-1].b + same[-1].size)
+                start, end = words[lo + inside[0]].start(), words[lo + inside[-1]].end()
+                data = text[start:end].encode("utf-8", "replace")
+                reduction = 1 - len(primed.compress(data)) / len(self.plain.compress(data))
+                if reduction >= LEAST_REDUCTION:
+                    matched = set(shared.values())
+                    yield Place(start, end, name, reduction, missing, [near[i] for i in inside if i not in matched])
+
+    def notices(self, text: str) -> list[Place]:
+        """Notices in order; of those within APART characters, the one that shrinks most."""
+        found = {place[:3]: place for m in MENTION.finditer(text) for place in self.places(text, m.start())}
+        kept: list[Place] = []
+        for place in sorted(found.values(), key=lambda x: (-x.reduction, x.license, x.start)):
+            if all(place.start >= x.end + APART or place.end <= x.start - APART for x in kept):
+                kept.append(place)
+        return sorted(kept)
 
 
 def find_licenses(documents: DataFrame) -> DataFrame:
     """Licence notices in every whole text: ``doc_id`` and an array ``found``, in order.
 
-    A finding has its block (code points, end exclusive), the licence, the size
+    A finding has its place (code points, end exclusive), the licence, the size
     reduction, and the notice's words that are missing or added.  Null texts
     count as empty, documents without a notice have an empty array, and other
     columns are ignored.
@@ -111,10 +138,8 @@ def find_licenses(documents: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for value in batch["text"]:
-                text = value.as_py() or ""
-                hits = [(start, end, matcher.match(text[start:end])) for start, end in blocks(text)]
-                found.append([{"start": start, "end": end, "license": hit[0], "reduction": hit[1],
-                               "missing": hit[2], "added": hit[3]} for start, end, hit in hits if hit])
+                found.append([{"start": x.start, "end": x.end, "license": x.license, "reduction": x.reduction,
+                               "missing": x.missing, "added": x.added} for x in matcher.notices(value.as_py() or "")])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "found"])
 
     fields = FOUND.replace(" ", ": ").replace(",: ", ", ")
