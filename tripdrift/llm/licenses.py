@@ -3,8 +3,8 @@
 Around each mention of a licence the words of every notice are looked for,
 across line breaks.  Notices of different licences can be alike but for a name
 or a version, so the telling words must all be there.  The place found is then
-compressed with the notice as a raw zstandard dictionary; of notices close
-to each other, the one that shrinks its place most is reported.
+compressed with the notice as a raw zstandard dictionary; of notices that claim
+the same telling words, the one that shrinks its place most is reported.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ MENTION = re.compile(r"licen[sc]e|permission\W+is\W+hereby|redistribution\W+and\
 WORD = re.compile(r"[A-Za-z0-9]+(?:[.-][A-Za-z0-9]+)*")
 REACH = 600  # characters before a mention in which its notice may begin
 SLACK = 30  # words by which a notice may be longer than usual, on each side of a mention
-APART = 200  # characters between notices
 LEAST_REDUCTION = 0.2
 LEAST_SHARED = 0.7
 
@@ -52,7 +51,7 @@ FOUND = "start long, end long, license string, reduction double, missing array<s
 
 
 class Place(NamedTuple):
-    """A notice in a text, with the words missing from and added to it."""
+    """A notice in a text, with the words missing from and added to it, and where its telling words start."""
 
     start: int
     end: int
@@ -60,6 +59,7 @@ class Place(NamedTuple):
     reduction: float
     missing: list[str]
     added: list[str]
+    telling: frozenset[int]
 
 
 class NoticeMatcher:
@@ -109,14 +109,17 @@ class NoticeMatcher:
                 reduction = 1 - len(primed.compress(data)) / len(self.plain.compress(data))
                 if reduction >= LEAST_REDUCTION:
                     matched = set(shared.values())
-                    yield Place(start, end, name, reduction, missing, [near[i] for i in inside if i not in matched])
+                    yield Place(start, end, name, reduction, missing, [near[i] for i in inside if i not in matched],
+                                frozenset(words[lo + j].start() for i, j in shared.items() if notice[i] in marks))
 
     def notices(self, text: str) -> list[Place]:
-        """Notices in order; of those within APART characters, the one that shrinks most."""
+        """Notices in order; each telling word counts for the notice that shrinks most."""
         found = {place[:3]: place for m in MENTION.finditer(text) for place in self.places(text, m.start())}
         kept: list[Place] = []
+        claimed: set[int] = set()
         for place in sorted(found.values(), key=lambda x: (-x.reduction, x.license, x.start)):
-            if all(place.start >= x.end + APART or place.end <= x.start - APART for x in kept):
+            if claimed.isdisjoint(place.telling):
+                claimed |= place.telling
                 kept.append(place)
         return sorted(kept)
 
