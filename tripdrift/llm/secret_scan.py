@@ -48,7 +48,7 @@ RULES = (
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", (("-----begin ",), ("private key-----",))),
     Rule("bearer", "(?i:bearer) [A-Za-z0-9._~+/-]{20,}=*", (("bearer ",),)),
     Rule("jwt", "eyJ[A-Za-z0-9_-]{10,}\\.eyJ[A-Za-z0-9_-]{10,}\\.[A-Za-z0-9_-]{10,}", (("eyj",), (".eyj",))),
-    Rule("url_login", "[a-z][a-z0-9+.-]{1,20}://[^\\s:/@]{1,100}:[^\\s:/@]{3,100}@", (("://",),)),
+    Rule("url_login", "[a-z][a-z0-9+.-]{1,20}://[^\\s:/@]*+:[^\\s:/@]{3,}+@", (("://",),)),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
