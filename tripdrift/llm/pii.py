@@ -26,7 +26,13 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?")
+#: Characters of an account number, by country code.
+IBAN_LENGTHS = {code: length for length, codes in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+(.-])(?<!\+[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ -])?[0-9]{3}-[0-9]{4}(?![0-9-])")
 
 #: Score of a well-formed span, and words that raise it within CONTEXT characters.
@@ -56,6 +62,30 @@ def mod_97(iban: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved)) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost bank accounts.
+
+    What follows an account can look like more of it, so each is cut to the
+    length that its country code fixes.  With other codes any whole word may
+    be the last.
+    """
+    m = IBAN.search(text)
+    while m:
+        done = m.start() + 4
+        places = [i + 1 for i in range(*m.span()) if text[i] != " "]
+        length = IBAN_LENGTHS.get(m[0][:2])
+        if length:
+            ends = [end for end in places[length - 1 : length] if not text[end : end + 1].isdigit()]
+        else:
+            ends = [end for end in places[33:13:-1] if not text[end : end + 1].isalnum()]
+        for end in ends:
+            if mod_97(text[m.start() : end].replace(" ", "")):
+                yield m.start(), end
+                done = end
+                break
+        m = IBAN.search(text, done)
+
+
 def digits_of(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -89,9 +119,8 @@ def proposals(text: str) -> Iterator[tuple[str, int, int]]:
         for m in PHONE.finditer(text):
             if 9 <= len(digits_of(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in IBAN.finditer(text):
-        if 15 <= len(account := m[0].replace(" ", "")) <= 34 and mod_97(account):
-            yield "iban", *m.span()
+    for start, end in accounts(text):
+        yield "iban", start, end
     if "-" in text:
         for m in LOCAL_PHONE.finditer(text):
             yield "local_phone", *m.span()
