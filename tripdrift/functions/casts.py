@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from . import time
+
 # Text forms accepted by the expected-type casts.
 INT_TEXT = r"^[+-]?[0-9]+(\.0*)?$"
 DOUBLE_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -76,21 +78,6 @@ def cast_text(text: Column, type_name: str) -> Column:
 INFERENCE_ORDER = ("int", "bigint", "double", "timestamp", "boolean")
 
 
-def fits(value: Column, type_name: str) -> Column:
-    """Whether a non-NULL text value has the form of ``type_name`` (NULL for NULL input)."""
-    if type_name == "int":
-        return value.rlike(INTEGER_TEXT) & value.try_cast("int").isNotNull()
-    if type_name == "bigint":
-        return value.rlike(INTEGER_TEXT) & value.try_cast("bigint").isNotNull()
-    if type_name == "double":
-        return value.rlike(DOUBLE_TEXT)
-    if type_name == "timestamp":
-        return value.rlike(INFER_TIMESTAMP_TEXT) & inferred_timestamp(value).isNotNull()
-    if type_name == "boolean":
-        return F.lower(value).isin("true", "false")
-    raise ValueError(type_name)
-
-
 # Per-value type codes for inference: numbers are ordered by width; the other
 # kinds only combine with themselves.
 TYPE_CODES = {"int": 0, "bigint": 1, "double": 2, "timestamp": 10, "boolean": 20, "string": 30}
@@ -128,3 +115,15 @@ def inferred_timestamp(value: Column) -> Column:
         value.rlike(INFER_TIMESTAMP_TEXT),
         F.concat(F.regexp_replace(value, "T", " "), F.lit("Z")).try_cast("timestamp"),
     )
+
+
+def inferred_value(value: Column, type_name: str) -> Column:
+    """A text value as the type inferred for its column, NULL where it does not fit."""
+    if type_name == "timestamp":
+        return inferred_timestamp(value)
+    return value.try_cast(type_name)
+
+
+def typed_text(value: Column, type_name: str) -> Column:
+    """The plain text of a typed value: what :func:`inferred_value` reads, in its usual spelling."""
+    return time.utc_text(value) if type_name == "timestamp" else value.cast("string")

@@ -28,6 +28,13 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds(ts) / SECONDS_PER_DAY).cast("int"))
 
 
+def utc_text(ts: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` in UTC, with a fraction if there is one, whatever the session zone."""
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return (epoch + F.make_dt_interval(secs=seconds)).cast("string")
+
+
 def pickup_month(ts: Column) -> Column:
     """Calendar month (1-12) in UTC."""
     return F.month(utc_date(ts))
