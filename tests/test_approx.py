@@ -76,11 +76,11 @@ def test_rows_to_documents_round_trip(spark, sf0001):
 
 def test_windowed_counts_close_hours_and_drop_late_rows(spark):
     run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    schema = "trip_id bigint, tpep_pickup_datetime timestamp"
+    schema = "trip_id bigint, tpep_pickup_datetime timestamp, loaded_at timestamp"
     utc = dt.timezone.utc
 
     def land(rows):
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{run}/src")
+        spark.createDataFrame([(*row, row[1] + dt.timedelta(hours=2)) for row in rows], schema).coalesce(1).write.mode("append").parquet(f"{run}/src")
 
     def start():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{run}/src")
@@ -96,3 +96,22 @@ def test_windowed_counts_close_hours_and_drop_late_rows(spark):
     start().awaitTermination()
     got = sorted((r["hour_start"].astimezone(utc).hour, r["trips"]) for r in spark.read.parquet(f"{run}/out").collect())
     assert got == [(10, 2), (13, 1)]
+
+
+def test_column_profile_is_within_five_percent_and_ignores_copies(spark, sf001):
+    got = {(r["month"], r["column_name"]): r for r in trips.landed_column_profile(spark, sf001).collect()}
+    path, con = f"{sf001}/trip_records.parquet", duck(sf001)
+    names = [r[0] for r in con.execute(f"DESCRIBE SELECT * FROM '{path}'").fetchall()]
+    numbers = set(names) - {"tpep_pickup_datetime", "tpep_dropoff_datetime", "store_and_fwd_flag", "loaded_at"}
+    checked = 0
+    for name in names:
+        low, high = (f'min("{name}")::DOUBLE', f'max("{name}")::DOUBLE') if name in numbers else ("NULL", "NULL")
+        for month, n, nulls, distinct, lowest, highest in con.execute(f"""
+                SELECT date_trunc('month', loaded_at AT TIME ZONE 'UTC')::DATE, count(*), count(*) - count("{name}"),
+                       count(DISTINCT "{name}"), {low}, {high}
+                FROM (SELECT DISTINCT ON (trip_id) * FROM trip_records) GROUP BY 1""").fetchall():
+            r = got[month, name]
+            assert (r["trips"], r["nulls"], r["lowest"], r["highest"]) == (n, nulls, lowest, highest)
+            assert abs(r["distinct_values"] - distinct) <= 0.05 * distinct
+            checked += 1
+    assert checked == len(got)

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from tripdrift.functions.csvtext import field_values, header_names, split_fields
+from tripdrift.functions.csvtext import field_value, header_names, split_fields
+
+
+def field_values(text):
+    return F.transform(split_fields(text), field_value)
 
 
 def _split(spark, lines, fn):

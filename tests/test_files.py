@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tripdrift.__main__ import main
 from tripdrift.plans import files as file_loads
@@ -57,10 +59,9 @@ def test_file_loads_keep_every_field_and_report_rejects(spark, folder):
     c = _write(folder, "c.csv", head.replace("RatecodeID", "Rate") + "\n" + row + "\n")
     target = os.path.join(folder, "collection")
     skipped = file_loads.load_files(spark, [a, b, c], TRIP_SCHEMA, target)
-    assert [p for p, _ in skipped] == [c] and "RatecodeID" in skipped[0][1]
+    assert skipped == [(c, ["RatecodeID"])]
     stored = collection.read_collection(spark, target)
     assert stored.count() == 2
-    from pyspark.sql import functions as F
     got = stored.select(F.try_variant_get("doc", "$.channel", "string").alias("ch"),
                         F.try_variant_get("doc", "$.duration", "bigint").alias("d"),
                         F.try_variant_get("doc", "$.rate_code_name", "string").alias("n")).collect()
@@ -78,6 +79,37 @@ def test_outside_stores_get_plain_fields(spark, folder):
     assert (stored["VendorID"], stored["duration"], stored["_batch"]) == (2, 1200, a)
 
 
+def test_a_folder_is_loaded_with_each_files_own_header(spark, folder, capsys):
+    """Spaces, a byte-order mark, carriage returns, quotes, blank lines and odd names in made-up files."""
+    inbound = os.path.join(folder, "in+bound")
+    os.makedirs(os.path.join(inbound, "2024"))
+    keys = "tpep_pickup_datetime,tpep_dropoff_datetime,RatecodeID"
+    times = "2024-01-07 10:00:00,2024-01-07 10:20:00"
+    a = _write(inbound, "a b.csv", f"\ufeff{keys},note\r\n{times},1,\"x, \"\"y\"\" \"\r\n\r\n{times},2, 0042\r\n" + f"{times},5,\r\n" * 50)
+    b = _write(os.path.join(inbound, "2024"), "b.csv", f"n,RatecodeID,tpep_dropoff_datetime,tpep_pickup_datetime\n42,2,{times}\n")
+    bad = _write(inbound, "bad.csv", "RatecodeID\n1\n")
+    empty = _write(inbound, "empty.csv", "")
+    _write(inbound, "header.csv", keys + "\n")
+    target = os.path.join(folder, "collection")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200")  # so that files are split over tasks
+    try:
+        assert main([inbound, "--target", target]) == 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    said = capsys.readouterr().err
+    assert f"rejected {bad}: missing required columns: tpep_dropoff_datetime, tpep_pickup_datetime" in said and empty in said
+    stored = collection.read_collection(spark, target)
+    got = stored.select("_batch", F.to_json("doc").alias("doc")).collect()
+    docs = sorted(((r["_batch"], json.loads(r["doc"])) for r in got if '"RatecodeID":5' not in r["doc"]), key=lambda x: (x[0], x[1]["RatecodeID"]))
+    assert [(x, d["duration"], d["rate_code_name"]) for x, d in docs] == [(b, -1200, "JFK"), (a, 1200, "Standard rate"), (a, 1200, "JFK")]
+    assert docs[0][1]["n"] == 42 and {d["note"] for _, d in docs[1:]} == {'x, "y" ', " 0042"} and len(got) == 53
+
+    assert main([os.path.join(folder, "none"), "--target", target + "2"]) == 1
+    os.makedirs(os.path.join(folder, "no files"))
+    assert main([a, os.path.join(folder, "no files"), "--target", target + "2"]) == 1
+    assert "no files at" in capsys.readouterr().err and not os.path.exists(target + "2")
+
+
 def test_conform_files_combines_by_name(spark, folder):
     head = ",".join(c.name for c in TRIP_SCHEMA.columns)
     row = "2,2024-01-07 10:00:00,2024-01-07 10:20:00,1,2.5,1,N,1,2,1,12.5,0,0.5,1,0,1,15,2.5,0"

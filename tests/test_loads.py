@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from tests.helpers import write_feed
-from tripdrift.plans import feeds, ingest
+from tripdrift.operators import feeddocs
+from tripdrift.plans import exports, feeds, ingest
 from tripdrift.sources import collection
 
 # Made-up deliveries for the test: two trips, written with blank, repeated, ragged
@@ -215,6 +217,55 @@ def test_odd_headers_and_values_are_stored_unchanged(spark):
     assert (stored[4]["duration"], stored[4]["duration_19"]) == ("1200", "long")
 
 
+def test_a_batch_with_only_a_header_counts_as_loaded(spark):
+    got = ingest.resumable_ingest(spark, _tables(spark)).collect()
+    assert sorted(map(tuple, got)) == [(1, 3), (2, 3), (6, 1), (7, 0)]
+
+
+def test_unexpected_columns_are_stored_with_inferred_types(spark):
+    """Made-up extra columns; only values that their type spells alike are typed."""
+    extra = "n,code,amount,at,ok,mixed"
+    texts = {1: [f"{HEAD},{extra}", f"{ROW1},42,0042,12.5,2024-01-07 10:00:00,true,1",
+                 f"{ROW1},7,43,12.50,2024-01-07T10:00:00,TRUE,x", f"{ROW1},,,3,,,2"]}
+    root = write_feed(spark, [FILES[0]], texts)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/collection"
+    ingest.load_batches(spark, feeds.delivered_lines(spark, root), feeds.expected_schema(spark, root), target)
+    kinds = {r["line_no"]: list(r)[1:] for r in collection.read_collection(spark, target).select("line_no", *[
+        F.schema_of_variant(F.try_variant_get("doc", f"$.{c}", "variant")).alias(c) for c in extra.split(",")]).collect()}
+    assert kinds[1] == ["BIGINT", "STRING", "DOUBLE", "TIMESTAMP", "BOOLEAN", "STRING"]
+    assert kinds[2] == ["BIGINT", "BIGINT", "STRING", "STRING", "STRING", "STRING"]
+    assert kinds[3] == ["VOID", "VOID", "BIGINT", "VOID", "VOID", "STRING"]
+
+
+def test_lines_with_faults_are_set_aside(spark):
+    got = {(r["batch_id"], r["line_no"]): (r["loaded"], r["faults"]) for r in ingest.quarantine_load(spark, _tables(spark)).collect()}
+    assert got == {
+        (1, 1): (True, []), (1, 3): (False, ["fare_amount"]), (1, 4): (False, ["fare_amount"]),
+        (2, 1): (True, []), (2, 2): (False, ["fare_amount"]), (2, 3): (False, ["fields", "tpep_dropoff_datetime"]), (6, 1): (True, [])}
+
+
+def test_trips_delivered_again_are_merged(spark):
+    rows = ingest.conformed_trip_dedup(spark, _tables(spark)).collect()
+    got = sorted((r["batch_id"], r["line_no"], r["copies"], r["batches"]) for r in rows)
+    assert got == [(1, 1, 3, 3), (1, 3, 1, 1), (1, 4, 1, 1), (2, 2, 1, 1), (2, 3, 1, 1)]
+
+
+def test_exported_documents_are_flat_and_typed(spark):
+    """A made-up batch with a column named like a derived field, and odd numbers and times."""
+    texts = {1: [f"{HEAD},duration,ok,seen", f"{ROW1},long,TRUE,2024-01-07T10:00:00.1239", f"{ROW2},,false,"]}
+    root = write_feed(spark, [FILES[0]], texts)
+    rows = {r["line_no"]: (r["fields"], json.loads(r["doc"])) for r in exports.document_store_export(spark, root).collect()}
+    fields, doc = rows[1]
+    assert fields == sorted(doc) and len(fields) == 27
+    assert doc["tpep_dropoff_datetime"] == {"$date": "2024-01-07T10:20:00.500Z"} and doc["seen"] == {"$date": "2024-01-07T10:00:00.123Z"}
+    assert (doc["duration"], doc["duration_19"], doc["ok"], doc["VendorID"], doc["fare_amount"]) == (1200, "long", True, 2, "12.5")
+    assert rows[2][1]["seen"] is None and rows[2][1]["airport_fee"] is None and rows[2][1]["passenger_count"] == 1.0
+
+    lines, schema = feeds.delivered_lines(spark, root), feeds.expected_schema(spark, root)
+    (frame,) = feeddocs.flat_frames(lines, schema, feeddocs.batch_layouts(lines, schema, infer_all=True))
+    assert sorted(set(frame.columns) - {"_batch"}) == fields and dict(frame.dtypes)["ok"] == "boolean" and frame.count() == 2
+
+
 def test_loads_without_an_accepted_batch_return_no_rows(spark):
     root = write_feed(spark, [FILES[4]], {5: TEXTS[5]})
     for load in (ingest.evolving_ingest, ingest.batch_enrich_load, ingest.resumable_ingest, ingest.redelivery_replace_load):

@@ -41,11 +41,6 @@ def field_value(raw: Column) -> Column:
     return F.nullif(unquote(raw), F.lit(""))
 
 
-def field_values(text: Column) -> Column:
-    """All values of a data line: unquoted field texts, empty ones as NULL."""
-    return F.transform(split_fields(text), field_value)
-
-
 def header_names(text: Column) -> Column:
     """Column names of a header line: unquoted, an empty name becomes ``_c`` + its 0-based index."""
     return F.transform(

@@ -73,3 +73,16 @@ def missing_sql(required: list[str]) -> str:
     arr = "[" + ", ".join(f"'{r}'" for r in sorted(required)) + "]"
     return (f"list_filter({arr}, lambda r: NOT list_contains("
             f"list_transform(columns, lambda c: lower(c)), lower(r)))")
+
+
+# The derived trip columns, from typed pickup, dropoff and rate code.
+_EPOCH = "CAST(floor(epoch_us({c}) / 1000000.0) AS BIGINT)"
+DERIVED = (
+    f"{_EPOCH.format(c='tpep_dropoff_datetime')} - {_EPOCH.format(c='tpep_pickup_datetime')} AS duration, "
+    "CASE RatecodeID WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark' "
+    "WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride' END "
+    "AS rate_code_name, "
+    "CAST(month(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS month, "
+    "CAST(year(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS year, "
+    "CAST(dayofweek(tpep_pickup_datetime AT TIME ZONE 'UTC') + 1 AS INTEGER) AS weekday"
+)

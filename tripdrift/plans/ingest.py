@@ -19,6 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import casts
 from ..functions import time as ftime
 from ..operators import conform, enrich, feeddocs
 from ..operators.conform import MissingColumnsError
@@ -120,20 +121,9 @@ def enriched_feed(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target).select(*rows.columns)
 
 
-_EPOCH = "CAST(floor(epoch_us({c}) / 1000000.0) AS BIGINT)"
-_DERIVED_SQL = (
-    f"{_EPOCH.format(c='tpep_dropoff_datetime')} - {_EPOCH.format(c='tpep_pickup_datetime')} AS duration, "
-    "CASE RatecodeID WHEN 1 THEN 'Standard rate' WHEN 2 THEN 'JFK' WHEN 3 THEN 'Newark' "
-    "WHEN 4 THEN 'Nassau or Westchester' WHEN 5 THEN 'Negotiated fare' WHEN 6 THEN 'Group ride' END "
-    "AS rate_code_name, "
-    "CAST(month(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS month, "
-    "CAST(year(tpep_pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS year, "
-    "CAST(dayofweek(tpep_pickup_datetime AT TIME ZONE 'UTC') + 1 AS INTEGER) AS weekday"
-)
-
 ENRICHED_FEED_SQL = f"""
 WITH c AS ({CONFORMED_INGEST_SQL})
-SELECT *, {_DERIVED_SQL} FROM c"""
+SELECT *, {q.DERIVED} FROM c"""
 
 
 # ---- document collection loads ---------------------------------------------------
@@ -183,7 +173,7 @@ dn AS (SELECT r.batch_id, r.line_no, r.vals[{q.idx('dispatch_note')}] AS dispatc
        FROM rc r JOIN hd USING (batch_id)),
 c AS (SELECT batch_id, line_no, {", ".join(f"{q.cast_sql(chr(34) + n + chr(34), t)} AS \"{n}\"" for n, t in _TYPES.items())}
       FROM tx JOIN acc USING (batch_id))
-SELECT c.*, dn.dispatch_note, {_DERIVED_SQL} FROM c JOIN dn USING (batch_id, line_no)"""
+SELECT c.*, dn.dispatch_note, {q.DERIVED} FROM c JOIN dn USING (batch_id, line_no)"""
 
 
 def guarded_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -260,19 +250,18 @@ def ingest_resumable(spark: SparkSession, files: DataFrame, lines: DataFrame, sc
 
 
 def resumable_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Run the restartable load one step per run until nothing is left; report documents per batch."""
+    """Run the restartable load one step per run until nothing is left; report documents per loaded batch,
+    0 for one that has only a header."""
     schema = expected_schema(spark, root)
     target = new_run_dir(spark, "resumable_ingest")
     files, lines = manifest(spark, root), delivered_lines(spark, root)
     while not ingest_resumable(spark, files, lines, schema, target, max_steps=1):
         pass
-    return _stored(spark, f"{target}/collection").groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+    outcomes = batch_outcomes(files, lines, schema, _stored(spark, f"{target}/collection"))
+    return outcomes.where("status = 'loaded'").select("batch_id", "rows")
 
 
-RESUMABLE_INGEST_SQL = f"""
-WITH {q.PRELUDE},
-acc AS (SELECT batch_id FROM hd WHERE length({q.missing_sql(_REQUIRED)}) = 0)
-SELECT batch_id, count(*) AS rows FROM rc JOIN acc USING (batch_id) GROUP BY 1"""
+RESUMABLE_INGEST_SQL = f"SELECT batch_id, rows FROM ({GUARDED_INGEST_SQL}) WHERE status = 'loaded'"
 
 
 def batch_enrich_load(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -462,3 +451,89 @@ SELECT coalesce(l.year, f.year) AS year, coalesce(l.month, f.month) AS month,
        coalesce(l.landed_trips, 0) AS landed_trips, coalesce(f.feed_rows, 0) AS feed_rows,
        coalesce(f.feed_rows, 0) - coalesce(l.landed_trips, 0) AS difference
 FROM l FULL JOIN f ON l.year = f.year AND l.month = f.month"""
+
+
+# ---- faults and copies ------------------------------------------------------------
+
+def checked_lines(lines: DataFrame, schema: ExpectedSchema) -> DataFrame:
+    """Data lines of accepted batches with the expected columns, ``text`` as delivered and ``faults``.
+
+    A line's faults are ``fields`` if it has more or fewer fields than its header,
+    and every expected column whose value doesn't fit its type.
+    """
+    rows = conform.located_records(lines, schema, accepted_only=True).withColumn(
+        "ragged", F.size("vals") != F.size("columns"))
+    delivered = conform.expected_text(rows, schema, keep=("text", "ragged"))
+    lost = [F.when(F.col(f"`{c.name}`").isNotNull() & casts.cast_text(F.col(f"`{c.name}`"), c.type_name).isNull(), F.lit(c.name))
+            for c in schema.columns if c.type_name != "string"]
+    faults = F.array_sort(F.array_distinct(F.array_compact(F.array(F.when(F.col("ragged"), F.lit("fields")), *lost))))
+    return conform.expected_values(delivered.withColumn("faults", faults), schema, keep=("text", "faults"))
+
+
+def quarantine_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load delivered lines without faults into the trip table and set all others aside.
+
+    The quarantine keeps a line's text and its faults, so it can be repaired and
+    sent again.  Returns for every line where it went and why.
+    """
+    schema = expected_schema(spark, root)
+    target = new_run_dir(spark, "quarantine_load")
+    lines = checked_lines(delivered_lines(spark, root), schema)
+    _write_table(lines.where(F.size("faults") == 0).drop("text", "faults"), f"{target}/trips")
+    _write_table(lines.where(F.size("faults") > 0).select("batch_id", "line_no", "text", "faults"), f"{target}/quarantine")
+    loaded = spark.read.parquet(f"{target}/trips").select(
+        "batch_id", "line_no", F.lit(True).alias("loaded"), F.array().cast("array<string>").alias("faults"))
+    return loaded.union(spark.read.parquet(f"{target}/quarantine").select("batch_id", "line_no", F.lit(False), "faults"))
+
+
+QUARANTINE_LOAD_SQL = f"""
+WITH {q.PRELUDE}, {q.target_text(_NAMES)},
+acc AS (SELECT batch_id, length(columns) AS n FROM hd WHERE length({q.missing_sql(_REQUIRED)}) = 0),
+found AS (SELECT batch_id, line_no, list_sort(list_distinct(list_filter([CASE WHEN r.nfields <> n THEN 'fields' END,
+    {", ".join(f'''CASE WHEN "{n}" IS NOT NULL AND {q.cast_sql(chr(34) + n + chr(34), t)} IS NULL THEN '{n}' END'''
+               for n, t in _TYPES.items())}], lambda f: f IS NOT NULL))) AS faults
+    FROM tx JOIN acc USING (batch_id) JOIN rc r USING (batch_id, line_no))
+SELECT batch_id, line_no, length(faults) = 0 AS loaded, faults FROM found"""
+
+
+SAME_TRIP = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID", "fare_amount")
+
+
+def merge_copies(rows: DataFrame, files: DataFrame, same: tuple[str, ...] = SAME_TRIP) -> DataFrame:
+    """One row per trip among conformed rows: the copy delivered first, with ``copies`` and ``batches``.
+
+    Rows are copies when all ``same`` columns are equal; a row with a NULL in any
+    of them matches none.  Copies within a batch are merged before the batches
+    meet, and both steps start in the tasks that read the rows.
+    """
+    alone = F.greatest(*[F.col(c).isNull() for c in same])
+    key = [*same, "own_batch", "own_line"]
+    rest = [c for c in rows.columns if c not in (*same, "batch_id")]
+    rows = rows.withColumns({"own_batch": F.when(alone, F.col("batch_id")), "own_line": F.when(alone, F.col("line_no"))})
+    by_batch = rows.groupBy(*key, "batch_id").agg(F.count("*").alias("copies"), F.min_by(F.struct(*rest), "line_no").alias("row"))
+    arrived = by_batch.join(files.select("batch_id", "arrived_at"), "batch_id", "left")
+    trips = arrived.groupBy(*key).agg(
+        F.min_by(F.struct("batch_id", "row"), F.struct("arrived_at", "batch_id")).alias("first"),
+        F.sum("copies").alias("copies"), F.count("*").alias("batches"))
+    columns = {**{c: F.col(f"first.row.{c}") for c in rest}, "batch_id": F.col("first.batch_id")}
+    return trips.select(*[columns.get(c, F.col(c)).alias(c) for c in rows.columns if c not in ("own_batch", "own_line")],
+                        "copies", "batches")
+
+
+def conformed_trip_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed delivered trips, each once, with how many rows and batches delivered it."""
+    rows = conform.conformed_rows(delivered_lines(spark, root), expected_schema(spark, root))
+    return merge_copies(rows, manifest(spark, root))
+
+
+_SAME_SQL = ", ".join(f'"{c}"' for c in SAME_TRIP)
+_ALONE_SQL = " OR ".join(f'"{c}" IS NULL' for c in SAME_TRIP)
+
+CONFORMED_TRIP_DEDUP_SQL = f"""
+WITH c AS ({CONFORMED_INGEST_SQL}),
+k AS (SELECT c.*, arrived_at, CASE WHEN {_ALONE_SQL} THEN c.batch_id || ':' || line_no END AS own
+      FROM c LEFT JOIN feed_files f ON f.batch_id = c.batch_id),
+n AS (SELECT {_SAME_SQL}, own, count(*) AS copies, count(DISTINCT batch_id) AS batches FROM k GROUP BY ALL)
+SELECT batch_id, line_no, {", ".join(f'k."{n}"' for n in _NAMES)}, copies, batches
+FROM k JOIN n ON k.own IS NOT DISTINCT FROM n.own AND {" AND ".join(f'k."{c}" IS NOT DISTINCT FROM n."{c}"' for c in SAME_TRIP)}
+QUALIFY row_number() OVER (PARTITION BY {", ".join(f'k."{c}"' for c in SAME_TRIP)}, k.own ORDER BY arrived_at NULLS FIRST, batch_id, line_no) = 1"""

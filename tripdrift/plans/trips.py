@@ -11,8 +11,9 @@ tables; the test suite runs it in DuckDB and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, LongType, NumericType, StringType, TimestampType
 
 from ..functions import codes, time
 from ..operators import dedup, enrich
@@ -435,3 +436,40 @@ SELECT {_YEAR} AS year, {_MONTH} AS month, count(*) AS trips,
        count(*) FILTER (WHERE (epoch_us(loaded_at) - epoch_us(tpep_pickup_datetime)) / 86400e6 > 7) AS late_trips,
        max((epoch_us(loaded_at) - epoch_us(tpep_pickup_datetime)) / 86400e6) AS max_delay_days
 FROM {_DEDUP} t GROUP BY 1, 2"""
+
+
+# ---- profile of every column ---------------------------------------------------------
+
+def _hashable(value: Column, kind: DataType) -> Column:
+    """A value in a form that sketches take: whole numbers and text as they are, times in microseconds, others as text."""
+    if isinstance(kind, TimestampType):
+        return F.unix_micros(value)
+    return value if isinstance(kind, (IntegerType, LongType, StringType)) else value.cast("string")
+
+
+def landed_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing month and column: trips, nulls, distinct values (within 5 percent), and lowest and highest number.
+
+    Copies of a trip count once.  Only trip ids, months and which columns are NULL
+    are shuffled to drop copies; distinct values, lowest and highest don't depend
+    on copies, so sketches of all columns are built where the rows are read.  The
+    sketches count a few hundred values exactly and more to about one percent.
+    """
+    trips = read_table(spark, root, "trip_records")
+    month = F.trunc(time.utc_date(F.col("loaded_at")), "month").alias("month")
+    columns = [(f.name, F.col(f"`{f.name}`"), isinstance(f.dataType, NumericType)) for f in trips.schema]
+
+    once = trips.select("trip_id", month, F.concat(*[F.when(c.isNull(), "1").otherwise("0") for _, c, _ in columns]).alias("gaps")).distinct()
+    patterns = once.groupBy("month", "gaps").agg(F.count("*").alias("n"))
+    counts = patterns.groupBy("month").agg(F.sum("n").alias("trips"), F.array(*[
+        F.sum(F.when(F.substring("gaps", i + 1, 1) == "1", F.col("n")).otherwise(0)) for i in range(len(columns))]).alias("nulls"))
+
+    def sketch(name: str, value: Column, number: bool) -> Column:
+        real = F.when(~F.isnan(value.cast("double")), value.cast("double")) if number else F.lit(None).cast("double")
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(_hashable(value, trips.schema[name].dataType), F.lit(14)))
+        return F.struct(F.lit(name).alias("column_name"), F.coalesce(distinct, F.lit(0)).alias("distinct_values"),
+                        F.min(real).alias("lowest"), F.max(real).alias("highest"))
+
+    sketches = trips.groupBy(month).agg(F.array(*[sketch(*c) for c in columns]).alias("columns"))
+    return counts.join(sketches, "month").select("month", "trips", "nulls", F.posexplode("columns").alias("at", "c")).select(
+        "month", "c.column_name", "trips", F.col("nulls")[F.col("at")].alias("nulls"), "c.distinct_values", "c.lowest", "c.highest")
