@@ -55,7 +55,7 @@ def test_no_documents_no_shards(spark):
 
 def test_pieces_hold_all_tokens_in_places_of_their_own(spark, tokenizer_file):
     rng = random.Random(42)
-    rows = [(n + 1, rng.choice([" ", "\n"]).join(prose(rng, rng.choice([3, 50, 700])) + ["Größe,", "\x1d", "don't", "[PAD]", "😀"])) for n in range(60)]
+    rows = [(n + 1, rng.choice([" ", "\n"]).join(prose(rng, rng.choice([3, 50, 700])) + ["Größe,", "\x1d", "don't", "[PAD]", "a<|endoftext|>b", "😀"])) for n in range(60)]
     rows += ODD_ROWS
     reference = Tokenizer.from_file(tokenizer_file)
     expected = sorted((i is not None, i or 0, [*reference.encode(t or "", add_special_tokens=False).ids, END_OF_DOCUMENT]) for i, t in rows)
@@ -68,7 +68,8 @@ def test_pieces_hold_all_tokens_in_places_of_their_own(spark, tokenizer_file):
     for i, ids in single:
         assert sum((x for at in sorted(whole[i]) for x in whole[i][at]), []) == ids
 
-    packed = pack_documents(table(spark, rows), tokenizer_file).collect()
+    packed = pack_documents(table(spark, rows), tokenizer_file, with_ids=True).collect()
+    assert all(zlib.crc32(r.ids) == r.ids_crc32 and len(r.ids) == 4 * r.length for r in packed)
     crc = {(i, at): zlib.crc32(np.array(ids[at : at + 2048], "<u4").tobytes()) for i, ids in single for at in range(0, len(ids), 2048)}
     assert {(r.doc_id, r.start): r.ids_crc32 for r in packed if (r.doc_id, r.start) in crc} == crc
     assert sum(r.length for r in packed) == sum(len(ids) for *_, ids in expected)
@@ -179,6 +180,20 @@ def test_stages_drop_what_they_should_and_keep_clean_documents(spark, tmp_path):
     assert docs.where(F.length("text") != F.col("n_chars")).isEmpty()
 
 
+def test_stages_keep_columns_with_clashing_names_and_odd_rows(spark, tmp_path, monkeypatch):
+    """Columns named like those that operators add keep their values; null and repeated rows stay."""
+    monkeypatch.setattr(corpus_pipeline, "THRESHOLD", 0.6)  # without labels every score is one half
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    text = " ".join(prose(random.Random(46), 30))
+    rows = [(1, text, 7, "x", None, len(text)), (2, None, 8, "y", 1, None), (None, "no id", 9, None, 2, 5), (3, "", 1, "z", 3, 0)]
+    docs = kept = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, score int, _id string, removed_words int, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect())), name
+
+
 def test_stages_take_an_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
     spark.createDataFrame([], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))

@@ -1,7 +1,7 @@
 """Packing of tokenised documents into training sequences of a fixed length.
 
 Documents are tokenised and cut into pieces of at most one sequence.  Pieces
-are dealt at random into groups of a few thousand documents, and each group is
+are dealt at random into groups of a few thousand, and each group is
 packed on its own by first-fit decreasing; a tournament tree over the free
 space of the open sequences finds the first one that a piece fits in.
 """
@@ -23,7 +23,8 @@ from tripdrift.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
-GROUP_DOCUMENTS = 4096
+GROUP_PIECES = 4096
+BYTES_PER_TOKEN = 4  # of usual text; no token is shorter than one byte
 CACHED_WORDS = 300_000
 #: Python's split() also cuts at these four characters, which tokenizers keep.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
@@ -52,7 +53,6 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.merge = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
         self.marks = {mark: self._merge(mark) for mark in ("", ".", ",")}
@@ -155,17 +155,18 @@ def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray,
     return bins, offsets
 
 
-def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, seed: int = 7) -> DataFrame:
+def pack(pieces: DataFrame, n_pieces: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of at most ``capacity``.
 
-    Pieces are dealt at random into groups of about ``GROUP_DOCUMENTS``
-    documents, so the memory of a task doesn't grow with the corpus.
+    Pieces are dealt by a hash of their content into groups of about
+    ``GROUP_PIECES``, so the memory of a task doesn't grow with the corpus and a
+    task that is run again deals them alike.  ``n_pieces`` may be an estimate.
     Every piece gets one place and sequences have no gaps before their end.
     Columns of the pieces named like the results are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset", "_group")
-    groups = max(1, -(-n_documents // GROUP_DOCUMENTS))
-    dealt = pieces.withColumn("_group", F.floor(F.rand(seed) * groups).cast("long"))
+    groups = max(1, -(-n_pieces // GROUP_PIECES))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)).cast("long"))
     names = pieces.columns
 
     def place(table: pa.Table) -> pa.Table:
@@ -178,11 +179,17 @@ def pack(pieces: DataFrame, n_documents: int, capacity: int = SEQUENCE_TOKENS, s
     return dealt.groupBy("_group").applyInArrow(place, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Place of every piece of every document, with a checksum of its ids."""
+def pack_documents(documents: DataFrame, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
+    """Place of every piece of every document, with a checksum of its ids, and ``with_ids`` the ids themselves.
+
+    ``ids`` are little-endian 32-bit integers.  A null text is empty, repeated
+    rows are packed each, and an empty table gives no pieces.
+    """
     pieces = tokenize(documents, tokenizer_file)
-    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"),
-                documents.count())
+    size = documents.agg(F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")).first()
+    ids = ["ids"] if with_ids else []
+    return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids),
+                size["rows"] + (size["bytes"] or 0) // (BYTES_PER_TOKEN * SEQUENCE_TOKENS))
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Vectorised hashing of words, word shingles and lines inside Arrow tasks.
 
 A task receives Arrow batches of texts.  :func:`text_blocks` cuts them into
-blocks of a few megabytes, so memory stays bounded however many texts a batch
+blocks of half a megabyte, so memory stays bounded however many texts a batch
 holds, and the functions below hash all words or lines of a block at once with
 numpy.  A word is a run of bytes other than space, tab, line feed, vertical
 tab, form feed and carriage return; A-Z count as a-z.
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 SHINGLE_WORDS = 5
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
@@ -35,16 +35,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_powers = {_BASE: np.ones(1, np.uint64), _BASE_INVERSE: np.ones(1, np.uint64)}
+_powers: dict[int, np.ndarray] = {}
 
 
 def _power_table(base: int, n: int) -> np.ndarray:
-    """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers[base]) < n:
-        factors = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        factors[0] = 1
-        _powers[base] = np.cumprod(factors, dtype=np.uint64)
-    return _powers[base][:n]
+    """base ** 0 .. base ** (n - 1), modulo 2 ** 64; kept only up to the size of a block."""
+    if n <= BLOCK_BYTES + 1 and base in _powers:
+        return _powers[base][:n]
+    factors = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
+    factors[0] = 1
+    table = np.cumprod(factors, dtype=np.uint64)
+    if len(table) == BLOCK_BYTES + 1:
+        _powers[base] = table
+    return table[:n]
 
 
 @dataclass
