@@ -12,6 +12,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,8 @@ _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: chr(b) for b in _printable} | {
     b: chr(256 + i) for i, b in enumerate(x for x in range(256) if x not in _printable)}
 
+token_id = attrgetter("id")
+
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 #: One for each tokenizer, kept as long as the Python worker runs.
@@ -55,7 +58,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.merge = self.tokenizer.model.tokenize
         self.words: dict[str, bytes] = {}
-        self.marks = {mark: self._merge(mark) for mark in ("", ".", ",")}
+        self.marks = {mark: self._merge(mark) for mark in ".,"}
         trial = ["Word", "word", "PLAIN,", "Größe.", "élan", "a."]
         self.plain = [self._encode_plain(x) for x in trial] == self._encode(trial)
 
@@ -64,16 +67,16 @@ class WordEncoder:
 
     def _merge(self, letters: str) -> bytes:
         if not letters.isascii():
-            letters = "".join([BYTE_LETTERS[b] for b in letters.encode()])
-        return array("I", [x.id for x in self.merge(letters)]).tobytes()
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", map(token_id, self.merge(letters))).tobytes()
 
     def _encode_plain(self, word: str) -> bytes:
         """Ids of a run of letters in lower case, and of the mark after it."""
-        mark = word[-1] if word[-1] in ".," else ""
-        letters = word[: len(word) - len(mark)].lower()
+        mark = self.marks.get(word[-1])
+        letters = word.lower() if mark is None else word[:-1].lower()
         if (ids := self.words.get(letters)) is None:
             ids = self.words[letters] = self._merge(letters)
-        return ids + self.marks[mark]
+        return ids if mark is None else ids + mark
 
     def _learn(self, new: set[str]) -> None:
         if self.plain:
