@@ -1,9 +1,10 @@
 """Quality filter by weak supervision: rules vote, and their accuracies are estimated from how they agree.
 
 Each rule calls a text good or bad, or abstains.  Expectation-maximisation
-over the counts of all vote patterns estimates how often each rule is right
-without any labels, and every document gets the posterior probability of
-being good.  No single rule can reject a document on its own authority.
+over the counts of all vote patterns estimates, without any labels, how often
+each rule is right on good and on bad texts, and every document gets the
+posterior probability of being good.  Most rules look for one fault, which most
+bad texts don't have, so their approval weighs far less than their objection.
 """
 
 from __future__ import annotations
@@ -20,6 +21,17 @@ SPACE = "[ \\t-\\r]+"
 SYMBOLS = "#*$%&|<>"
 GOOD, BAD = 1, 0
 
+#: Frequent short words of English, German, French, Spanish, Italian, Portuguese and Dutch.
+COMMON_WORDS = sorted(set("""
+    the and of to in a is that it was for on with by as this be are at from
+    der die und in von den das zu mit sich nicht für des auf ist im dem eine ein als
+    de la le et les des en un du une que pour est qui dans par au sur pas avec
+    de la que el en y las los se del un no con por para una su es al lo
+    di e il la che in un per è non una sono con si da
+    de a o que e do da em um para é com não uma os
+    de en van het een in is dat op te zijn met voor niet aan
+    """.split()))
+
 #: Rule name: SQL of its vote over the measures (1 good, 0 bad, null abstains).
 RULES = {
     "words": "CASE WHEN n_words < 50 THEN 0 WHEN n_words >= 80 THEN 1 END",
@@ -29,6 +41,9 @@ RULES = {
     "repeated_lines": "CASE WHEN n_dup_lines > 0.3 * n_lines THEN 0 WHEN n_dup_lines <= 0.1 * n_lines THEN 1 END",
     "repeated_words": "CASE WHEN n_repeat_words > 0.3 * n_words THEN 0 WHEN n_repeat_words <= 0.1 * n_words THEN 1 END",
     "capitals": "CASE WHEN n_capitals > 0.4 * word_chars THEN 0 WHEN n_capitals <= 0.1 * word_chars THEN 1 END",
+    # Prose is full of common words; lists and garbled text have few.  Other scripts than Latin are not judged.
+    "common_words": "CASE WHEN n_beyond_latin > 0.3 * word_chars THEN NULL WHEN n_common < 0.03 * n_words THEN 0 "
+                    "WHEN n_common >= 0.1 * n_words THEN 1 END",
 }
 
 
@@ -37,8 +52,9 @@ def measure(documents: DataFrame) -> DataFrame:
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
     ``n_lines`` (with a word), ``n_dup_lines`` (equal to an earlier line),
-    ``n_repeat_words`` (words in three-word windows that occur twice or more)
-    and ``n_capitals`` (A-Z).
+    ``n_repeat_words`` (words in three-word windows that occur twice or more),
+    ``n_capitals`` (A-Z), ``n_beyond_latin`` (characters from U+0250 on) and ``n_common`` (words that are
+    in ``COMMON_WORDS`` as they stand).
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     split = documents.select(
@@ -46,11 +62,13 @@ def measure(documents: DataFrame) -> DataFrame:
         F.array_remove(F.split(text, SPACE), "").alias("words"),
         F.length(F.regexp_replace(text, SPACE, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
+        F.length(F.regexp_replace(text, "[^A-Z]+", "")).cast("long").alias("n_capitals"),
+        F.length(F.regexp_replace(text, "[\\x00-\\x{24F}]+", "")).cast("long").alias("n_beyond_latin"),
         F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\t-\\r]")).alias("lines"),
     )
     windows = split.select(
-        "doc_id", "word_chars", "n_symbols", "n_capitals",
+        "doc_id", "word_chars", "n_symbols", "n_capitals", "n_beyond_latin",
+        F.size(F.filter("words", lambda x: x.isin(COMMON_WORDS))).cast("long").alias("n_common"),
         F.size("words").cast("long").alias("n_words"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
@@ -76,16 +94,17 @@ class VoteModel:
 def fit_votes(patterns: list[tuple[tuple[int | None, ...], int]], names: list[str], rounds: int = 100) -> VoteModel:
     """Expectation-maximisation over vote patterns and their counts.
 
-    Starts from rules that are right four times in five and documents that are
-    mostly good; every rule counts a few imagined right votes, so one that
-    never votes keeps its start and none becomes certain.
+    Starts from documents that are mostly good, and rules that seldom object to
+    good ones but overlook half of the bad ones.  A rule that sees one fault
+    only may overlook nearly all; its approval then counts for little.  Every
+    rule has a few imagined votes like that, so none becomes certain.
     """
-    good = 0.8
-    accuracy = {name: (0.8, 0.8) for name in names}
+    good, start = 0.8, (0.95, 0.5)
+    accuracy = {name: start for name in names}
     total = sum(count for _, count in patterns)
     for _ in range(rounds if total else 0):
         expected = 0.0
-        right = {name: [8.0, 8.0] for name in names}
+        right = {name: [10 * p for p in start] for name in names}
         votes = {name: [10.0, 10.0] for name in names}
         for pattern, count in patterns:
             p = posterior(VoteModel(good, accuracy), dict(zip(names, pattern)))
@@ -96,8 +115,7 @@ def fit_votes(patterns: list[tuple[tuple[int | None, ...], int]], names: list[st
                     votes[name][1] += (1 - p) * count
                     right[name][vote == BAD] += (p if vote == GOOD else 1 - p) * count
         good = (expected + 8) / (total + 10)
-        # A rule is taken to be better than chance, which fixes what "good" means.
-        accuracy = {n: tuple(max(0.55, r / v) for r, v in zip(right[n], votes[n])) for n in names}
+        accuracy = {n: (right[n][0] / votes[n][0], right[n][1] / votes[n][1]) for n in names}
     return VoteModel(good, accuracy)
 
 

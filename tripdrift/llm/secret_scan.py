@@ -1,8 +1,8 @@
 """Scan for credentials through a trigram index.
 
-Each rule's pattern has parts that every match must contain.  Their trigrams
-form a Boolean query: one of several clauses, each a set of trigrams that must
-all be there.  The index lists, for every trigram that any query asks for, the
+Each rule's pattern has parts that every match must contain.  They are read off
+the pattern, and their trigrams form a Boolean query: one of several clauses,
+each a set of trigrams that must all be there.  The index lists, for every trigram that any query asks for, the
 documents that hold it; intersecting these postings leaves few candidates, and
 only they are searched with the pattern.  A rule whose pattern guarantees no
 trigram is run over all documents.
@@ -10,45 +10,94 @@ trigram is run over all documents.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from itertools import product
+from re import _constants as kinds
+from re import _parser as parser
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdrift.llm.graphs import sent_if_small
 from tripdrift.tables import read_table
 
+MOST_TEXTS = 64  # alternatives that one part of a pattern may stand for in a trigram query
+REPEATS = (kinds.MAX_REPEAT, kinds.MIN_REPEAT, kinds.POSSESSIVE_REPEAT)
+
+
+def texts_of(items: list) -> set[str] | None:
+    """All texts that these items of a parsed pattern match, or None if they are many."""
+    texts = {""}
+    for kind, value in items:
+        if kind is kinds.LITERAL:
+            own = {chr(value)}
+        elif kind is kinds.IN and all(k is kinds.LITERAL for k, _ in value):
+            own = {chr(c) for _, c in value}
+        elif kind is kinds.SUBPATTERN:
+            own = texts_of(value[-1])
+        elif kind is kinds.BRANCH:
+            each = [texts_of(branch) for branch in value[1]]
+            own = None if None in each else set().union(*each)
+        elif kind in REPEATS and value[1] == 1:
+            own = texts_of(value[2])
+            own = own and own | ({""} if value[0] == 0 else set())
+        else:
+            own = None
+        if own is None or len(texts) * len(own) > MOST_TEXTS:
+            return None
+        texts = {a + b for a in texts for b in own}
+    return texts
+
+
+def required_texts(items: list) -> list[set[str]]:
+    """Sets of texts; whatever these items match contains one text of every set."""
+    found, run = [], []
+    for item in items:
+        if texts_of([*run, item]) is not None:
+            run.append(item)
+            continue
+        found.append(texts_of(run))
+        run = [item] if texts_of([item]) is not None else []
+        kind, value = item
+        if not run and (kind is kinds.SUBPATTERN or kind in REPEATS and value[0] > 0):
+            found += required_texts(value[-1])
+    return [*found, texts_of(run)]
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A pattern, and the texts of which each match must contain one for every entry of ``required``.
-
-    Letter case is ignored in ``required``.  ``least`` is the length that
-    ``group`` of a match must have; shorter matches are dropped.
-    """
+    """A pattern; matches whose ``group`` is shorter than ``least`` are dropped."""
 
     kind: str
     pattern: str
-    required: tuple[tuple[str, ...], ...] = ()
     group: int = 0
     least: int = 0
 
     def clauses(self) -> list[set[str]]:
-        """The trigram query: a match holds all trigrams of at least one clause."""
-        found = [set().union(*({t[i : i + 3] for i in range(len(t) - 2)} for t in choice))
-                 for choice in product(*[[x.lower() for x in texts] for texts in self.required])]
-        return found if all(found) else []
+        """The trigram query: a lower-cased match holds all trigrams of at least one clause.
+
+        Empty if matches need not have any trigram, or if the pattern uses
+        syntax that only Java knows.
+        """
+        try:
+            needed = required_texts(list(parser.parse(self.pattern)))
+        except re.error:
+            return []
+        telling = [texts for texts in needed if min(map(len, texts)) >= 3]
+        found = {frozenset().union(*({t[i : i + 3] for i in range(len(t) - 2)} for t in choice))
+                 for choice in product(*[{x.lower() for x in texts} for texts in telling])}
+        return sorted((set(c) for c in found if c and not any(other < c for other in found)), key=sorted)
 
 
 RULES = (
-    Rule("assign", "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
-         (("password", "passwd", "secret", "token", "api_key", "apikey"),), 2, 6),
-    Rule("access", "AKIA[A-Z0-9]+", (("akia",),), 0, 20),
+    Rule("assign", "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
+    Rule("access", "AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", "[0-9a-f]{24,}"),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", (("-----begin ",), ("private key-----",))),
-    Rule("bearer", "(?i:bearer) [A-Za-z0-9._~+/-]{20,}=*", (("bearer ",),)),
-    Rule("jwt", "eyJ[A-Za-z0-9_-]{10,}\\.eyJ[A-Za-z0-9_-]{10,}\\.[A-Za-z0-9_-]{10,}", (("eyj",), (".eyj",))),
-    Rule("url_login", "[a-z][a-z0-9+.-]{1,20}://[^\\s:/@]*+:[^\\s:/@]{3,}+@", (("://",),)),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("bearer", "(?i:bearer) [A-Za-z0-9._~+/-]{20,}=*"),
+    Rule("jwt", "eyJ[A-Za-z0-9_-]{10,}\\.eyJ[A-Za-z0-9_-]{10,}\\.[A-Za-z0-9_-]{10,}"),
+    Rule("url_login", "[a-z][a-z0-9+.-]{1,20}://[^\\s:/@]*+:[^\\s:/@]{3,}+@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 
@@ -74,22 +123,26 @@ def candidates(documents: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
 def spans(rule: Rule) -> F.Column:
     """Leftmost matches of a rule in ``text`` as kind, start and end (code points, end exclusive).
 
-    A match's text cannot occur between the end of the match before and its
-    own start, or the pattern would have matched there; so its place is the
-    first occurrence from there on.
+    Splitting the text at the matches gives the stretches before each, whose
+    lengths add up to the places.
     """
+    def lengths(texts: F.Column) -> F.Column:
+        return F.transform(texts, F.length)
+
     def matches(group: int) -> F.Column:
-        return F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(group))
+        return lengths(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(group)))
 
     def placed(done: F.Column, match: F.Column) -> F.Column:
-        start = F.position(match["text"], F.col("text"), done["next"])
-        end = start + F.length(match["text"])
+        start = done["next"] + match["before"]
+        end = start + match["length"]
         return F.struct(end.alias("next"), F.concat(done["found"], F.array(F.struct(
-            F.lit(rule.kind).alias("kind"), (start - 1).alias("start"), (end - 1).alias("end"),
+            F.lit(rule.kind).alias("kind"), start.alias("start"), end.alias("end"),
             match["size"].alias("size")))).alias("found"))
 
-    sized = F.zip_with(matches(0), matches(rule.group), lambda m, g: F.struct(m.alias("text"), F.length(g).alias("size")))
-    found = F.aggregate(sized, F.struct(F.lit(1).alias("next"), no_spans().alias("found")), placed, lambda x: x["found"])
+    sized = F.arrays_zip(matches(0).alias("length"), matches(rule.group).alias("size"),
+                         lengths(F.split("text", rule.pattern)).alias("before"))
+    found = F.aggregate(F.filter(sized, lambda x: x["length"].isNotNull()),  # the last stretch has no match after it
+                        F.struct(F.lit(0).alias("next"), no_spans().alias("found")), placed, lambda x: x["found"])
     return F.filter(found, lambda x: x["size"] >= rule.least)
 
 
@@ -101,12 +154,13 @@ def find_secrets(documents: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataF
     """Credentials in every whole text: ``doc_id`` and an array ``found`` of kind, start and end, in order.
 
     A null text counts as empty; every row of the documents gives one row,
-    repeated and null ids included.  Other columns are ignored.
+    repeated and null ids included, and an empty table none.  Other columns are
+    ignored.  The ids of candidates are sent to the texts unless they are very many.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    chosen = candidates(documents, rules)
+    chosen = candidates(documents, rules).checkpoint()
     searched = documents.join(
-        chosen.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+        sent_if_small(chosen.withColumnRenamed("doc_id", "_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
     each = [F.when(F.array_contains("kinds", rule.kind), spans(rule)).otherwise(no_spans()) if rule.clauses() else spans(rule)
             for rule in rules]
     order = F.create_map(*[F.lit(x) for n, rule in enumerate(rules) for x in (rule.kind, n)])
