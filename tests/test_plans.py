@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from tripdrift.plans import documents, feeds, trips
+from tripdrift.sources import feed
 
 
 def _plan(df) -> str:
@@ -27,3 +28,23 @@ def test_no_python_functions_in_plans(spark, sf0001):
                 documents.collection_read_typed, documents.document_type_profile):
         plan = _plan(job(spark, sf0001))
         assert "PythonUDF" not in plan and "EvalPython" not in plan
+
+
+def test_a_load_reads_only_the_range_of_its_batches(spark, sf001):
+    lines = feeds.delivered_lines(spark, sf001)
+    batches = lines.where("batch_id in (2, 3)").select("batch_id").distinct()
+    mine = feed.lines_of(lines, batches)
+    pushed = re.search(r"PushedFilters: \[([^\]]*)\]", _plan(mine)).group(1)
+    assert "GreaterThanOrEqual(batch_id,2)" in pushed and "LessThanOrEqual(batch_id,3)" in pushed
+    assert mine.count() == lines.where("batch_id in (2, 3)").count() > 0
+    assert feed.lines_of(lines, batches.limit(0)).count() == 0
+
+
+def test_huge_batches_are_joined_in_parts(spark, sf001, monkeypatch):
+    jobs = (feeds.temp_view, feeds.cast_loss_report, feeds.late_row_report)
+    whole = [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs]
+    monkeypatch.setattr(feed, "PART_LINES", 100)
+    assert [sorted(map(tuple, job(spark, sf001).collect())) for job in jobs] == whole
+    lines = feeds.delivered_lines(spark, sf001)
+    rows = feed.records_with(lines, feed.headers(lines))
+    assert rows.count() == feed.records(lines).join(feed.headers(lines), "batch_id").count()

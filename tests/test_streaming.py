@@ -94,7 +94,7 @@ def test_doc_dedup_keeps_first_copy_whatever_the_batching(spark):
     spark.createDataFrame([("z", "L1", _t(1), '{"a": 2}'), ("d", "L2", _t(4), '{"a": 1}')],
                           schema).coalesce(1).write.mode("append").parquet(src)
     start().awaitTermination()
-    got = sorted((r["doc_id"], r["batch"], r["doc"]) for r in doc_stream.read_first_copies(spark, f"{run}/log").collect())
+    got = sorted((r["doc_id"], r["batch"], r["doc"]) for r in doc_stream.read_first_copies(spark.read.parquet(src), f"{run}/log").collect())
     assert got == [("a", "L1", '{"a": 1}'), ("d", "L2", '{"a": 1}'), ("z", "L1", '{"a": 2}')]
 
 

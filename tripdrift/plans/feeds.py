@@ -138,15 +138,15 @@ def temp_view(spark: SparkSession, root: str, view: str = RAW_VIEW) -> DataFrame
     lines = delivered_lines(spark, root)
     heads = feed.headers(lines)
     names = heads.select("batch_id", feeddocs.document_keys(F.col("columns")).alias("names"))
-    feed.records(lines).join(names, "batch_id").select(
+    feed.records_with(lines, names).select(
         "batch_id", "line_no",
         F.map_from_arrays("names", F.transform(
             F.sequence(F.lit(1), F.size("names")), lambda i: feed.value_at(F.col("vals"), i))).alias("fields"),
     ).createOrReplaceTempView(view)
     heads.createOrReplaceTempView(view + "_headers")
     return spark.sql(
-        f"SELECT h.batch_id, count(r.line_no) AS rows FROM {view}_headers h "
-        f"LEFT JOIN {view} r ON r.batch_id = h.batch_id GROUP BY h.batch_id"
+        f"SELECT h.batch_id, coalesce(r.rows, 0) AS rows FROM {view}_headers h "
+        f"LEFT JOIN (SELECT batch_id, count(*) AS rows FROM {view} GROUP BY batch_id) r ON r.batch_id = h.batch_id"
     )
 
 
@@ -340,7 +340,7 @@ def cast_loss_report(spark: SparkSession, root: str) -> DataFrame:
     schema = expected_schema(spark, root)
     lines = delivered_lines(spark, root)
     loc = conform.locate(feed.headers(lines), schema)
-    text = conform.expected_text(feed.records(lines).join(loc, "batch_id"), schema)
+    text = conform.expected_text(feed.records_with(lines, loc), schema)
     aggs = []
     for i, c in enumerate(schema.columns):
         v = F.col(f"`{c.name}`")
@@ -415,8 +415,9 @@ SELECT * FROM c WHERE value IS NOT NULL AND {q.cast_sql('value', 'timestamp')} I
 def duplicate_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Data lines that repeat an earlier line of the same file, with the first line's number."""
     data = feed.line_text(delivered_lines(spark, root).where(F.col("line_no") > 0)).where(F.col("text") != "")
+    # Stored first: Spark splits the join of a very common line only if no grouping feeds it.
     first = data.groupBy("batch_id", "text").agg(
-        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+        F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
     return data.join(first, ["batch_id", "text"]).where(
         F.col("line_no") > F.col("first_line_no")
     ).select("batch_id", "line_no", "first_line_no")
@@ -517,9 +518,8 @@ def late_row_report(spark: SparkSession, root: str) -> DataFrame:
     i = [k for k, c in enumerate(schema.columns) if c.name == "tpep_pickup_datetime"][0]
     pickup = casts.text_to_timestamp(feed.value_at(F.col("vals"), F.col(f"__idx{i}")))
     months = manifest(spark, root).select("batch_id", file_month(F.col("file_path")).alias("file_month"))
-    rows = feed.records(lines).join(loc.select("batch_id", f"__idx{i}"), "batch_id").select(
-        "batch_id", pickup.alias("pickup"))
-    counts = rows.join(months, "batch_id").groupBy("batch_id").agg(
+    dated = loc.select("batch_id", f"__idx{i}").join(months, "batch_id")
+    counts = feed.records_with(lines, dated).select("batch_id", "file_month", pickup.alias("pickup")).groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(time.utc_date(F.col("pickup")) < F.col("file_month"), 1)).alias("late_rows"),
         F.count(F.when(F.col("pickup").isNull(), 1)).alias("unparsed"),

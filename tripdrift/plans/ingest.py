@@ -136,7 +136,7 @@ def load_batches(spark: SparkSession, lines: DataFrame, schema: ExpectedSchema,
     a dynamic partition overwrite, so storing a batch again leaves one copy.
     """
     if batches is not None:
-        lines = lines.join(batches, "batch_id", "left_semi")
+        lines = feed.lines_of(lines, batches)
     layouts = feeddocs.batch_layouts(lines, schema)
     docs = feeddocs.feed_documents(lines, schema, layouts).withColumn(
         collection.BATCH, F.col("batch_id").cast("string"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ..functions.csvtext import field_value, header_names, split_fields
 
 BOM = "\ufeff"
+PART_LINES = 1 << 20
 
 
 def line_text(lines: DataFrame) -> DataFrame:
@@ -56,6 +57,28 @@ def records(lines: DataFrame) -> DataFrame:
     )
 
 
+def lines_of(lines: DataFrame, batches: DataFrame) -> DataFrame:
+    """The lines of the given batches.
+
+    Text is stored as it arrives, so the batches of one load lie close together.
+    The range of their ids goes to the scan, which skips the files outside it.
+    """
+    first, last = batches.agg(F.min("batch_id"), F.max("batch_id")).first()
+    return lines.where(F.col("batch_id").between(first, last)).join(batches, "batch_id", "left_semi")
+
+
+def records_with(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """:func:`records` with the columns of ``heads``, which has one row per batch, for counts per batch.
+
+    Spark doesn't split a join on ``batch_id`` that a grouping by ``batch_id``
+    follows.  So a batch is joined in parts of ``PART_LINES`` lines, and a huge
+    one spreads over many tasks also where the headers are too many to broadcast.
+    """
+    part = F.expr(f"line_no div {PART_LINES}").alias("_part")
+    parts = lines.select("batch_id", part).distinct()
+    return records(lines).select("*", part).join(heads.join(parts, "batch_id"), ["batch_id", "_part"]).drop("_part")
+
+
 def value_at(vals: F.Column, index: F.Column) -> F.Column:
     """1-based field value; NULL where the index is NULL, 0 or past the line's end, or empty."""
     return F.when(index > 0, field_value(F.try_element_at(vals, index)))

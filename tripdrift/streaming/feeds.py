@@ -1,7 +1,7 @@
 """Streaming load of delivered batches: each new manifest row is a delivery to load.
 
-The manifest arrives as a stream; the delivered text is a static table joined
-per micro-batch.  Every micro-batch stores its accepted batches in the
+The manifest arrives as a stream; the delivered text is a static table, of which
+a micro-batch reads the range that holds its deliveries.  Every micro-batch stores its accepted batches in the
 document collection (one partition per batch, overwritten on replay, so a
 replayed micro-batch leaves one copy) and records the outcome of every batch
 in an outcome log partitioned by micro-batch.  The log survives restarts and
@@ -41,7 +41,7 @@ def start_feed_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame
         # The arriving deliveries and their lines feed several writes; keep them
         # for the micro-batch.
         arrived = batch.select("batch_id", "feed", "byte_size").persist()
-        mine = lines.join(arrived, "batch_id", "left_semi").persist()
+        mine = feed.lines_of(lines, arrived).persist()
         outcomes = batch_outcomes(arrived, mine, schema, feed.records(mine))
         load_batches(spark, mine, schema, f"{target}/collection", replace=True)
         (outcomes.join(arrived.select("batch_id", "feed"), "batch_id")
