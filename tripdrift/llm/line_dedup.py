@@ -26,7 +26,7 @@ from tripdrift.llm.textblocks import TextBlock, distinct, mix, span_hashes, text
 from tripdrift.tables import read_table
 
 RUN_WORDS = 50
-LINE_WORDS = 25
+LINE_WORDS = 12  # shorter lines give wider windows and so fewer fingerprints, but more of them match by chance
 WINDOW = RUN_WORDS - LINE_WORDS + 1  # lines that begin within a run of RUN_WORDS
 PASSAGES = "passage long, doc_id long, start long, end long, again boolean"
 REPEAT = "(doc_id > first_id OR again)"
@@ -183,18 +183,20 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
     keyed = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id IS NOT NULL AND text IS NOT NULL")
     marks = fingerprints(keyed)
+    # Groupings are stored before they are joined: Spark doesn't split the join of a very common line or passage otherwise.
     lines = marks.groupBy("line").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("passage").alias("low"),
         F.max("passage").alias("high"), F.max(F.col("end") - F.col("start")).alias("longest")).where("n > 1").select(
-        "line", "first_id", F.expr(f"low <> high OR longest >= {RUN_WORDS + WINDOW - 1}").alias("differ"))
+        "line", "first_id", F.expr(f"low <> high OR longest >= {RUN_WORDS + WINDOW - 1}").alias("differ")).checkpoint()
     shared = marks.join(lines, "line").where(f"differ OR {REPEAT}").drop("line").checkpoint()
 
     # Where passages of one fingerprint differ, each is a repeat as a whole, or may still be one in part.
     several = shared.where("differ").drop("first_id")
-    placed = several.join(several.groupBy("passage").agg(F.min("doc_id").alias("first_id")), "passage")
+    placed = several.join(several.groupBy("passage").agg(F.min("doc_id").alias("first_id")).checkpoint(), "passage")
     in_part = by_document(placed.where(f"NOT {REPEAT}")).checkpoint()
     windows = single_windows(join_few(keyed, in_part)).checkpoint()
-    first = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1")
+    first = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where(
+        "n > 1").checkpoint()
 
     columns = ["doc_id", "start", "end", "passage"]
     repeats = by_document(
