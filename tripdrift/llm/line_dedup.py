@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tripdrift.llm.graphs import join_few, sent_if_small
 from tripdrift.llm.textblocks import TextBlock, distinct, mix, span_hashes, text_blocks, word_hashes, word_spans
 from tripdrift.tables import read_table
+from tripdrift.workspace import new_run_dir
 
 RUN_WORDS = 50
 LINE_WORDS = 12  # shorter lines give wider windows and so fewer fingerprints, but more of them match by chance
@@ -164,6 +165,13 @@ def remove_runs(matched: DataFrame) -> DataFrame:
     return matched.mapInArrow(rewrite, f"{schema}, removed_words long")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows to a table and read them back: as lasting as a checkpoint, and columns take a fraction of its space."""
+    path = new_run_dir(rows.sparkSession, "repeated_lines")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def by_document(passages: DataFrame) -> DataFrame:
     """One row for each document with all its ``_passages``."""
     return passages.groupBy(F.col("doc_id").alias("_id")).agg(
@@ -184,24 +192,25 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         "doc_id IS NOT NULL AND text IS NOT NULL")
     marks = fingerprints(keyed)
     # Groupings are stored before they are joined: Spark doesn't split the join of a very common line or passage otherwise.
-    lines = marks.groupBy("line").agg(
+    lines = stored(marks.groupBy("line").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("passage").alias("low"),
         F.max("passage").alias("high"), F.max(F.col("end") - F.col("start")).alias("longest")).where("n > 1").select(
-        "line", "first_id", F.expr(f"low <> high OR longest >= {RUN_WORDS + WINDOW - 1}").alias("differ")).checkpoint()
-    shared = marks.join(lines, "line").where(f"differ OR {REPEAT}").drop("line").checkpoint()
+        "line", "first_id", F.expr(f"low <> high OR longest >= {RUN_WORDS + WINDOW - 1}").alias("differ")))
+    shared = stored(marks.join(lines, "line").where(f"differ OR {REPEAT}").drop("line"))
 
     # Where passages of one fingerprint differ, each is a repeat as a whole, or may still be one in part.
-    several = shared.where("differ").drop("first_id")
-    placed = several.join(several.groupBy("passage").agg(F.min("doc_id").alias("first_id")).checkpoint(), "passage")
-    in_part = by_document(placed.where(f"NOT {REPEAT}")).checkpoint()
-    windows = single_windows(join_few(keyed, in_part)).checkpoint()
-    first = windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where(
-        "n > 1").checkpoint()
+    several = shared.where("differ").drop("first_id", "differ")
+    placed = several.join(stored(several.groupBy("passage").agg(F.min("doc_id").alias("first_id"))), "passage")
+    in_part = stored(by_document(placed.where(f"NOT {REPEAT}")))
+    windows = stored(single_windows(join_few(keyed, in_part)))
+    first = stored(windows.groupBy("passage").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where(
+        "n > 1").drop("n"))
+    again = windows.drop("end").join(first, "passage").where(REPEAT).withColumn("end", F.col("start") + RUN_WORDS)
 
     columns = ["doc_id", "start", "end", "passage"]
-    repeats = by_document(
+    repeats = stored(by_document(
         shared.where("NOT differ").select(columns).unionByName(placed.where(REPEAT).select(columns)).unionByName(
-            windows.join(first, "passage").where(REPEAT).select(columns))).checkpoint()
+            again.select(columns))))
     ids = repeats.select("_id")
     touched = remove_runs(join_few(documents.where("text IS NOT NULL"), repeats).drop("_id"))
     rest = documents.join(sent_if_small(ids), F.col("doc_id") == F.col("_id"), "left_anti").unionByName(
