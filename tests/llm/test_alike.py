@@ -11,7 +11,7 @@ from tests.llm.made_texts import WORD, prose, shingles, table
 from tripdrift.llm import jaccard_join
 from tripdrift.llm.decontamination import find_contained
 from tripdrift.llm.graphs import connected_components
-from tripdrift.llm.jaccard_join import jaccard_components, link_sets, search_blocks
+from tripdrift.llm.jaccard_join import jaccard_components, link_sets, search_blocks, split_blocks
 from tripdrift.llm.line_dedup import remove_repeated_lines
 
 
@@ -58,6 +58,25 @@ def test_blocks_searched_in_parts_give_the_same_components(spark, monkeypatch):
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == brute_components(rows)
 
 
+def test_split_blocks_give_the_same_components(spark, monkeypatch):
+    rows = variants(4)
+    monkeypatch.setattr(jaccard_join, "SPLIT_SHINGLES", 50)
+    got = jaccard_components(table(spark, rows)).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in got), key=str) == brute_components(rows)
+
+
+def test_sets_chained_by_a_frequent_sentence_are_not_searched(spark, monkeypatch):
+    """One block of sets that share half of their shingles, and two of them nearly all."""
+    monkeypatch.setattr(jaccard_join, "SPLIT_SHINGLES", 1000)
+    rng = np.random.default_rng(8)
+    sentence = rng.integers(0, 1 << 60, 20)
+    sets = [np.concatenate([sentence, rng.integers(0, 1 << 60, 20)]) for _ in range(60)]
+    sets.append(np.append(sets[7][:-1], 5))
+    rows = [(0, i, np.sort(s).tobytes()) for i, s in enumerate(sets)]
+    left = split_blocks(spark.createDataFrame(rows, "block long, set_id long, shingles binary")).collect()
+    assert {r.set_id for r in left} == {7, 60} and len({r.block for r in left}) == 1
+
+
 def test_no_documents_no_components(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 

@@ -1,7 +1,8 @@
 """N-gram Jaccard join: documents whose sets of five-word shingles are three quarters alike.
 
 Equal sets are joined first.  MinHash bands then gather sets that may be alike
-into blocks, and a T-occurrence search runs in each: the shortest inverted
+into blocks; large ones, which frequent sentences chain together, are split by
+the rarest shingles of their sets.  A T-occurrence search runs in each: the shortest inverted
 lists of a set's shingles are merged with a heap, and sets that occur in them
 often enough are looked up in the remaining long lists by binary search
 (DivideSkip).  Sets that reach the required overlap are linked.
@@ -28,6 +29,7 @@ from tripdrift.tables import read_table
 
 BANDS, ROWS = 48, 3
 PART_SHINGLES = 1_500_000  # shingles that one task searches at once
+SPLIT_SHINGLES = 100_000  # larger blocks are split by rare shingles first
 ANCHORS = 16
 LONG_LIST_COST = 0.01  # what looking up costs against merging
 
@@ -40,10 +42,13 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
 
 
-def band_keys(shingles: np.ndarray) -> np.ndarray:
-    """One key for each band: a hash of the smallest values under three orders of the shingles."""
-    lows = np.array([(shingles * a).min() for a in _odd], np.uint64).reshape(BANDS, ROWS)
-    return mix(mix(lows[:, 0] ^ _band) + mix(lows[:, 1]) * np.uint64(3) + mix(lows[:, 2]) * np.uint64(5)).view(np.int64)
+def band_keys(sets: list[np.ndarray]) -> np.ndarray:
+    """One key for each set and band: a hash of the smallest values under three orders of the set's shingles."""
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    shingles = np.concatenate(sets)
+    lows = np.array([np.minimum.reduceat(shingles * a, starts) for a in _odd]).reshape(BANDS, ROWS, len(sets))
+    keys = mix(lows[:, 0] ^ _band[:, None]) + mix(lows[:, 1]) * np.uint64(3) + mix(lows[:, 2]) * np.uint64(5)
+    return mix(keys).view(np.int64).T
 
 
 def signatures(documents: DataFrame) -> DataFrame:
@@ -52,10 +57,12 @@ def signatures(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for block in text_blocks(batch["text"]):
                 sets = list(shingle_sets(block))
+                held = [s for s in sets if len(s)]
+                keys = iter(band_keys(held) if held else ())
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"].slice(block.first, len(block)), pa.array(map(len, sets), pa.int64()),
                     pa.array([set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
+                    pa.array([next(keys) if len(s) else None for s in sets], pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_id", "keys"])
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -75,6 +82,57 @@ def shingle_table(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("text").cast("string")).mapInArrow(collect, "set_id long, shingles binary")
 
 
+def grouped(keyed: DataFrame) -> DataFrame:
+    """``set_id`` and ``block`` of every set that shares a ``key`` with another one; sets tied through others share a block."""
+    leaders = keyed.groupBy("key").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last")
+    # A set's leads, one for each key at most, belong together; so only leads need to be connected.
+    led = keyed.join(leaders, "key").groupBy("set_id").agg(F.collect_set("lead").alias("leads")).select(
+        "set_id", F.array_min("leads").alias("lead"), "leads").checkpoint()
+    ties = led.select(F.col("lead").alias("a"), F.explode("leads").alias("b")).where("a <> b").distinct()
+    tied = sent_if_small(connected_components(ties))
+    return led.join(tied, F.col("lead") == F.col("node"), "left").select(
+        "set_id", F.coalesce("component", "lead").alias("block")).checkpoint()
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """``set_id`` and ``key`` for the rarest shingles of each set, of which sets of a block that are 0.75 alike share one.
+
+    Such sets share three quarters of each one's shingles.  So if the shingles
+    are put in one order, they share one among the first quarter of each, and
+    one more.  Shingles of a single set come first in this order and give no key.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
+                shingles = [np.frombuffer(x.as_py(), np.int64) for x in part["shingles"]]
+                sizes = np.array([len(s) for s in shingles])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(part[c].to_numpy(), sizes)) for c in ("block", "set_id")]
+                    + [pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(shingles))],
+                    ["block", "set_id", "size", "shingle"])
+
+    held = sets.select("block", "set_id", "shingles").mapInArrow(spread, "block long, set_id long, size long, shingle long")
+    counts = held.groupBy("block", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common = held.join(counts, ["block", "shingle"]).groupBy("block", "set_id", "size").agg(
+        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    first = F.size("common") - F.ceil(F.col("size") * 3 / 4) + 1
+    return common.withColumn("first", first.cast("int")).where("first > 0").select(
+        "set_id", "block", F.explode(F.slice("common", F.lit(1), F.col("first"))).alias("rare")).select(
+        "set_id", F.xxhash64("block", "rare.shingle").alias("key"))
+
+
+def split_blocks(sets: DataFrame) -> DataFrame:
+    """The sets with large blocks split; sets of those that are like no other one are left out."""
+    sizes = sets.groupBy("block").agg(F.sum(F.length("shingles") / 8).alias("held"))
+    large = sizes.where(F.col("held") > SPLIT_SHINGLES).select("block").checkpoint()
+    if large.isEmpty():
+        return sets
+    chained = sets.join(large, "block", "left_semi")
+    split = chained.drop("block").join(grouped(rare_shingles(chained)), "set_id")
+    return sets.join(large, "block", "left_anti").unionByName(split).checkpoint()
+
+
 class InvertedLists:
     """The sets that hold each shingle, for shingles of two sets or more."""
 
@@ -211,18 +269,11 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     signed = signatures(documents).checkpoint()
     sets = signed.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     bands = signed.where("set_id IS NOT NULL").select("set_id", F.explode("keys").alias("key"))
-    leaders = bands.groupBy("key").agg(F.min("set_id").alias("lead"), F.max("set_id").alias("last")).where("lead < last")
-    # A set's leads, one for each band at most, belong together; so only leads need to be connected.
-    led = bands.join(leaders, "key").groupBy("set_id").agg(F.collect_set("lead").alias("leads")).select(
-        "set_id", F.array_min("leads").alias("lead"), "leads").checkpoint()
-    ties = led.select(F.col("lead").alias("a"), F.explode("leads").alias("b")).where("a <> b").distinct()
-    tied = sent_if_small(connected_components(ties))
-    blocks = led.join(tied, F.col("lead") == F.col("node"), "left").select(
-        "set_id", F.coalesce("component", "lead").alias("block")).checkpoint()
+    blocks = grouped(bands)
 
     read = sets.join(blocks, "set_id").select(F.col("first_id").alias("_id")).distinct()
     texts = documents.join(sent_if_small(read), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    links = search_blocks(shingle_table(texts).join(blocks, "set_id").dropDuplicates(["set_id"]).checkpoint())
+    links = search_blocks(split_blocks(shingle_table(texts).join(blocks, "set_id").dropDuplicates(["set_id"]).checkpoint()))
     linked = connected_components(links).withColumnRenamed("node", "set_id")
     joined = sets.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
