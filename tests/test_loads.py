@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import write_feed
 from tripdrift.operators import feeddocs
 from tripdrift.plans import exports, feeds, ingest
+from tripdrift.schema import TRIP_SCHEMA
 from tripdrift.sources import collection
 
 # Made-up deliveries for the test: two trips, written with blank, repeated, ragged
@@ -279,3 +280,12 @@ def test_view_gives_values_by_header_name(spark):
                     "WHERE line_no = 1 AND batch_id IN (1, 2, 5)").collect()
     assert sorted((r["batch_id"], r["r"], r["n"]) for r in got) == [
         (1, "1", None), (2, "1", 'note, with "quotes"'), (5, None, None)]
+
+
+def test_only_unexpected_columns_are_inferred_for_a_load(spark):
+    names = [*TRIP_SCHEMA.names, "note", "plain"]
+    rows = [(1, 0, ",".join(names)), (1, 1, ",".join("7" * len(names))), (1, 2, ",".join("7" * (len(names) - 1)) + ",x"),
+            (2, 0, ",".join(TRIP_SCHEMA.names)), (2, 1, "7")]
+    lines = spark.createDataFrame(rows, "batch_id long, line_no long, line string")
+    inferred = {r.batch_id: r.inferred for r in feeddocs.batch_layouts(lines, TRIP_SCHEMA).collect()}
+    assert inferred == {1: {len(names) - 1: "int", len(names): "string"}, 2: None}
