@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_texts import WORD, prose, shingles, table
-from tripdrift.llm import jaccard_join
+from tripdrift.llm import graphs, jaccard_join
 from tripdrift.llm.decontamination import find_contained
 from tripdrift.llm.graphs import connected_components
 from tripdrift.llm.jaccard_join import jaccard_components, link_sets, search_blocks, split_blocks
@@ -135,6 +135,24 @@ def test_components_of_a_long_chain_and_a_star(spark):
         {(i, 100) for i in range(100, 161)} | {(i, 7) for i in [7, *range(300, 340)]})
 
 
+def test_a_long_chain_needs_no_more_jobs_than_one_edge(spark):
+    def jobs_for(edges: list[tuple[int, int]], group: str) -> int:
+        spark.sparkContext.setJobGroup(group, group)
+        table = spark.createDataFrame(edges, "a long, b long").coalesce(1)
+        assert {r.component for r in connected_components(table).collect()} == {100}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_for([(i, i + 1) for i in range(100, 400)], "chain") <= jobs_for([(100, 101)], "edge")
+
+
+def test_edges_are_shortened_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "CHUNK_EDGES", 3)
+    edges = [(i, i + 1) for i in range(100, 130)]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(4)).collect()
+    assert {(r.node, r.component) for r in got} == {(i, 100) for i in range(100, 131)}
+
+
 # --- repeated passages
 
 def repeated_documents() -> tuple[list[tuple], list[str], list[str]]:

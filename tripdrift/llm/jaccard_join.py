@@ -89,8 +89,7 @@ def grouped(keyed: DataFrame) -> DataFrame:
     led = keyed.join(leaders, "key").groupBy("set_id").agg(F.collect_set("lead").alias("leads")).select(
         "set_id", F.array_min("leads").alias("lead"), "leads").checkpoint()
     ties = led.select(F.col("lead").alias("a"), F.explode("leads").alias("b")).where("a <> b").distinct()
-    tied = sent_if_small(connected_components(ties))
-    return led.join(tied, F.col("lead") == F.col("node"), "left").select(
+    return led.join(connected_components(ties), F.col("lead") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "lead").alias("block")).checkpoint()
 
 
