@@ -289,3 +289,17 @@ def test_only_unexpected_columns_are_inferred_for_a_load(spark):
     lines = spark.createDataFrame(rows, "batch_id long, line_no long, line string")
     inferred = {r.batch_id: r.inferred for r in feeddocs.batch_layouts(lines, TRIP_SCHEMA).collect()}
     assert inferred == {1: {len(names) - 1: "int", len(names): "string"}, 2: None}
+
+
+def test_quarantine_load_checks_every_line_once(spark, sf0001, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+    plain = ingest.delivered_lines(spark, sf0001)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(ingest, "delivered_lines", lambda *_: plain.mapInArrow(count, plain.schema))
+    ingest.quarantine_load(spark, sf0001).collect()
+    assert read.value <= 2 * plain.count()  # once for headers, once for data lines
