@@ -303,3 +303,10 @@ def test_quarantine_load_checks_every_line_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(ingest, "delivered_lines", lambda *_: plain.mapInArrow(count, plain.schema))
     ingest.quarantine_load(spark, sf0001).collect()
     assert read.value <= 2 * plain.count()  # once for headers, once for data lines
+
+
+def test_header_names_are_not_looked_up_in_data_lines(spark, sf0001, capsys):
+    lines = ingest.delivered_lines(spark, sf0001)
+    feeddocs.batch_layouts(lines, TRIP_SCHEMA).where("size(missing) = 0").explain()
+    scans = [x for x in capsys.readouterr().out.splitlines() if "line_no" in x and "Filter" in x]
+    assert scans and not any("RatecodeID" in x for x in scans)
