@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def features(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 0.5, beta: float = 1.0,
          l1: float = 8.0, l2: float = 1.0, epochs: int = EPOCHS) -> tuple[np.ndarray, float]:
-    """FTRL-proximal logistic regression; returns the weights and the intercept."""
+    """FTRL-proximal logistic regression over each example's features and label; returns the weights and the intercept."""
     z, n = np.zeros((1 << FEATURE_BITS) + 1), np.zeros((1 << FEATURE_BITS) + 1)
     penalty = np.full(len(z), l1)
     penalty[-1] = 0  # the intercept
@@ -51,7 +52,8 @@ def ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 0.5, beta: float
         return -shrunk / ((beta + np.sqrt(n[at])) / alpha + l2)
 
     for _ in range(epochs):
-        for at, label in examples:
+        for found, label in examples:
+            at = np.append(found, 1 << FEATURE_BITS)
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[at] += gradient - (np.sqrt(n[at] + gradient * gradient) - np.sqrt(n[at])) / alpha * w
@@ -67,15 +69,15 @@ def train(labelled: DataFrame) -> DataFrame:
     the intercept; without rows there are no weights and all scores are 0.5.
     """
     def fit(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("place", "ascending")])
-        labels, examples = table["toxic"].to_pylist(), []
-        for batch in table.to_batches():
-            for block in text_blocks(batch["text"]):
+        order = pc.sort_indices(table, [("place", "ascending")])
+        labels, examples = table["toxic"].take(order).to_pylist(), []
+        for at in range(0, len(order), 256):  # so that no second copy of all texts is needed
+            for block in text_blocks(table["text"].take(order.slice(at, 256)).combine_chunks()):
                 found, owner = features(*word_hashes(block, SEPARATORS))
                 keys = np.unique((owner << FEATURE_BITS) | found)
                 cuts = np.searchsorted(keys >> FEATURE_BITS, np.arange(1, len(block)))
-                for each in np.split(keys & ((1 << FEATURE_BITS) - 1), cuts):
-                    examples.append((np.append(each, 1 << FEATURE_BITS), labels[len(examples)]))
+                for each in np.split((keys & ((1 << FEATURE_BITS) - 1)).astype(np.int32), cuts):
+                    examples.append((each, labels[len(examples)]))
         w, intercept = ftrl(examples)
         kept = np.flatnonzero(w)
         return pa.table({"feature": np.append(kept, -1), "weight": np.append(w[kept], intercept)})
