@@ -77,6 +77,17 @@ def test_sets_chained_by_a_frequent_sentence_are_not_searched(spark, monkeypatch
     assert {r.set_id for r in left} == {7, 60} and len({r.block for r in left}) == 1
 
 
+def test_near_copies_share_their_rare_keys(spark):
+    """Sets that differ in one shingle each are tied to one of them, which alone has the keys for what they share."""
+    rng = np.random.default_rng(9)
+    base = rng.integers(0, 1 << 60, 80)
+    rows = [(0, i, np.sort(np.append(base, rng.integers(0, 1 << 60))).tobytes(), 1) for i in range(50)]
+    keys = jaccard_join.rare_shingles(spark.createDataFrame(rows, "block long, set_id long, shingles binary, chunks long")).collect()
+    assert {r.set_id for r in keys} == set(range(50)) and len(keys) < 50 + 81
+    blocks = jaccard_join.grouped(spark.createDataFrame(keys)).collect()
+    assert len(blocks) == 50 and len({r.block for r in blocks}) == 1
+
+
 def test_no_documents_no_components(spark):
     assert jaccard_components(table(spark, [])).collect() == []
 
@@ -128,7 +139,9 @@ def test_chains_that_end_in_another_part_stay_whole(spark, monkeypatch):
     assert {(r.node, r.component) for r in connected_components(links).collect()} == {(i, 16 * block) for block, i, _ in rows}
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("chunk", [20, 1_000_000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, chunk):
+    monkeypatch.setattr(graphs, "CHUNK_EDGES", chunk)
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(300, 340)]
     got = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {(r.node, r.component) for r in got} == (

@@ -66,12 +66,17 @@ def shortened(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected with, for all nodes of edges ``a``, ``b``.
 
-    Tasks first shorten the ways between the nodes of their own edges, which
-    leaves few rounds, and so few jobs, for what connects the tasks.  In every round a node takes the smallest component among its neighbours
+    Tasks first shorten the ways between the nodes of their own edges, then those
+    of as many tasks' edges as make up a chunk.  If one chunk holds all that is
+    left, that settles it.  Otherwise rounds connect the chunks: in each, a node takes the smallest component among its neighbours
     and then that component's own, so long chains need few rounds.  Minima are
     taken before shuffling, so a node with very many neighbours is no burden.
     """
     edges = shortened(edges.select("a", "b")).checkpoint()
+    chunks = max(1, -(-edges.count() // CHUNK_EDGES))
+    edges = shortened(edges.coalesce(chunks)).checkpoint()
+    if chunks == 1:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     both = edges.union(edges.select("b", "a")).distinct().checkpoint()
     labels = both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("component")).checkpoint()
     while True:

@@ -3,7 +3,7 @@
 Equal sets are joined first.  MinHash bands then gather sets that may be alike
 into blocks; large ones, which frequent sentences chain together, are split by
 the rarest shingles of their sets.  A T-occurrence search runs in each: the shortest inverted
-lists of a set's shingles are merged with a heap, and sets that occur in them
+lists of a set's shingles are merged, and sets that occur in them
 often enough are looked up in the remaining long lists by binary search
 (DivideSkip).  Sets that reach the required overlap are linked.
 
@@ -13,23 +13,22 @@ a chance of 4e-12; for more similar ones it is smaller still.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdrift.llm.graphs import connected_components, sent_if_small
+from tripdrift.llm.graphs import connected_components, sent_if_small, stars
 from tripdrift.llm.textblocks import mix, shingle_sets, text_blocks
 from tripdrift.tables import read_table
 
 BANDS, ROWS = 48, 3
 PART_SHINGLES = 1_500_000  # shingles that one task searches at once
 SPLIT_SHINGLES = 100_000  # larger blocks are split by rare shingles first
+CHUNK_SHINGLES = 100_000  # of a block that is split, counted at once
 ANCHORS = 16
 LONG_LIST_COST = 0.01  # what looking up costs against merging
 
@@ -93,42 +92,86 @@ def grouped(keyed: DataFrame) -> DataFrame:
         "set_id", F.coalesce("component", "lead").alias("block")).checkpoint()
 
 
+def numbers(column: pa.ChunkedArray) -> np.ndarray:
+    """All 64-bit integers of a column that holds many of them in each value."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.int64)
+
+
+def count_shingles(table: pa.Table) -> pa.Table:
+    """How many sets of one chunk hold each shingle, dealt by shingle into as many parts as the block has chunks."""
+    parts = table["chunks"][0].as_py()
+    shingles, n = np.unique(numbers(table["shingles"]), return_counts=True)
+    part = shingles % parts
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(1, parts))
+    return pa.table({c: pa.array([table[c][0].as_py()] * parts) for c in ("block", "chunk")} | {
+        "part": pa.array(np.arange(parts)),
+        "shingles": pa.array([x.tobytes() for x in np.split(shingles[order], cuts)], pa.binary()),
+        "n": pa.array([x.tobytes() for x in np.split(n[order], cuts)], pa.binary())})
+
+
+def add_counts(table: pa.Table) -> pa.Table:
+    """The shingles of one part that two sets of the block or more hold, for each chunk that has them, with all chunks' counts."""
+    held = [np.frombuffer(x.as_py(), np.int64) for x in table["shingles"]]
+    _, same = np.unique(np.concatenate(held), return_inverse=True)
+    n = np.bincount(same, numbers(table["n"])).astype(np.int64)[same]
+    counts = np.split(n, np.cumsum([len(x) for x in held])[:-1])
+    return table.select(["block", "chunk"]).append_column(
+        "shingles", pa.array([x[m > 1].tobytes() for x, m in zip(held, counts)], pa.binary())).append_column(
+        "n", pa.array([m[m > 1].tobytes() for m in counts], pa.binary()))
+
+
+def rare_keys(sets: pa.Table, common: pa.Table) -> pa.Table:
+    """Keys for the rarest ``common`` shingles of the sets of one chunk.
+
+    Sets that these keys connect within the chunk are tied to the first of them
+    by a key of its own, and it alone has the rest, so near copies give few rows.
+    """
+    ranked = numbers(common["shingles"])
+    ranked = ranked[np.lexsort((ranked, numbers(common["n"])))]
+    places = np.argsort(ranked)
+    shingles = ranked[places]
+    owners, rare = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for owner, held in enumerate(np.frombuffer(x.as_py(), np.int64) for x in sets["shingles"]):
+        at = np.searchsorted(shingles, held)
+        at = places[at[shingles.take(at, mode="clip") == held]] if len(shingles) else at[:0]
+        first = max(0, len(at) - math.ceil(len(held) * 3 / 4) + 1)
+        rare.append(np.sort(at)[:first])
+        owners.append(np.full(len(rare[-1]), owner))
+    nodes, leads = stars(np.concatenate(owners), np.concatenate(rare) + len(sets))
+    ids = sets["set_id"].to_numpy()
+    tied = nodes < len(sets)
+    block = mix(np.array([sets["block"][0].as_py()], np.int64).view(np.uint64))
+    own = mix(ids[leads[tied]].view(np.uint64) ^ _band[0])
+    shared = mix(ranked[nodes[~tied] - len(sets)].view(np.uint64) ^ block)
+    return pa.table({"set_id": pa.array(np.concatenate([ids[nodes[tied]], ids[leads[~tied]]])),
+                     "key": pa.array(np.concatenate([own, shared]).view(np.int64))})
+
+
 def rare_shingles(sets: DataFrame) -> DataFrame:
-    """``set_id`` and ``key`` for the rarest shingles of each set, of which sets of a block that are 0.75 alike share one.
+    """``set_id`` and ``key`` that connect sets of a block through their rarest shingles, of which sets that are 0.75 alike share one.
 
     Such sets share three quarters of each one's shingles.  So if the shingles
     are put in one order, they share one among the first quarter of each, and
     one more.  Shingles of a single set come first in this order and give no key.
+    Blocks are worked on in ``chunks``, and a shingle is counted once for each.
     """
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                shingles = [np.frombuffer(x.as_py(), np.int64) for x in part["shingles"]]
-                sizes = np.array([len(s) for s in shingles])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(part[c].to_numpy(), sizes)) for c in ("block", "set_id")]
-                    + [pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(shingles))],
-                    ["block", "set_id", "size", "shingle"])
-
-    held = sets.select("block", "set_id", "shingles").mapInArrow(spread, "block long, set_id long, size long, shingle long")
-    counts = held.groupBy("block", "shingle").agg(F.count("*").alias("n")).where("n > 1")
-    common = held.join(counts, ["block", "shingle"]).groupBy("block", "set_id", "size").agg(
-        F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
-    first = F.size("common") - F.ceil(F.col("size") * 3 / 4) + 1
-    return common.withColumn("first", first.cast("int")).where("first > 0").select(
-        "set_id", "block", F.explode(F.slice("common", F.lit(1), F.col("first"))).alias("rare")).select(
-        "set_id", F.xxhash64("block", "rare.shingle").alias("key"))
+    dealt = sets.select("block", F.pmod(F.xxhash64("set_id"), "chunks").alias("chunk"), "chunks", "set_id", "shingles")
+    chunks = dealt.groupBy("block", "chunk")
+    counts = chunks.applyInArrow(count_shingles, "block long, chunk long, part long, shingles binary, n binary")
+    common = counts.groupBy("block", "part").applyInArrow(add_counts, "block long, chunk long, shingles binary, n binary")
+    return chunks.cogroup(common.groupBy("block", "chunk")).applyInArrow(rare_keys, "set_id long, key long")
 
 
 def split_blocks(sets: DataFrame) -> DataFrame:
     """The sets with large blocks split; sets of those that are like no other one are left out."""
     sizes = sets.groupBy("block").agg(F.sum(F.length("shingles") / 8).alias("held"))
-    large = sizes.where(F.col("held") > SPLIT_SHINGLES).select("block").checkpoint()
+    large = sizes.where(F.col("held") > SPLIT_SHINGLES).select(
+        "block", F.ceil(F.col("held") / CHUNK_SHINGLES).alias("chunks")).checkpoint()
     if large.isEmpty():
         return sets
-    chained = sets.join(large, "block", "left_semi")
-    split = chained.drop("block").join(grouped(rare_shingles(chained)), "set_id")
+    chained = sets.join(large, "block")
+    split = chained.drop("block", "chunks").join(grouped(rare_shingles(chained)), "set_id")
     return sets.join(large, "block", "left_anti").unionByName(split).checkpoint()
 
 
@@ -164,11 +207,10 @@ def similar(index: InvertedLists, query: np.ndarray, wanted: np.ndarray) -> np.n
         return np.zeros(0, np.int64)
     n_long = min(least - 1, int(least / (LONG_LIST_COST * math.log2(len(lists[-1])) + 1)))
     short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
-    merged = heapq.merge(*[x[wanted[x]].tolist() for x in short])
-    often = [(owner, n) for owner, same in groupby(merged) if (n := sum(1 for _ in same)) >= least - n_long]
-    if not often:
-        return np.zeros(0, np.int64)
-    found, overlap = np.array(often).T
+    merged = np.concatenate(short)
+    found, overlap = np.unique(merged[wanted[merged]], return_counts=True)
+    often = overlap >= least - n_long
+    found, overlap = found[often], overlap[often]
     for owners in long:
         at = np.minimum(np.searchsorted(owners, found), len(owners) - 1)
         overlap = overlap + (owners[at] == found)
