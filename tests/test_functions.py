@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tripdrift.functions import codes, time
+from tripdrift.functions import codes, documents, time
 
 
 def test_duration_drops_fractions_before_subtracting(spark):
@@ -48,3 +48,14 @@ def test_as_written_map_and_known_codes(spark):
                      codes.is_known_code(F.col("c")), codes.known_code(F.col("c"))).collect()
     assert [tuple(r) for r in rows] == [(2, True, 1), (None, True, 2), (4, True, 3), (6, True, 5),
                                         (None, True, 6), (None, False, None), (None, None, None)]
+
+
+def test_stored_values_read_alike_whatever_type_they_have(spark):
+    values = ["7", "7.0", "7.5", "null", "NaN", '"7"', '" 7.0 "', '"x"', "true", "[1]", "3000000000", '"2024-01-07 10:00:00"']
+    docs = spark.createDataFrame([(i, f'{{"v": {v}}}') for i, v in enumerate(values)], "i int, doc string").select(
+        "i", F.try_element_at(documents.parse_document(F.col("doc")), F.lit("v")).alias("v"))
+    for kind in ("int", "bigint", "double", "string", "timestamp"):
+        got = docs.select("i", documents.read_stored(F.col("v"), kind, "expected").alias("stored"),
+                          documents.read_as(F.col("v"), kind, "expected").alias("plain")).collect()
+        assert len(got) == len(values) and any(r.plain is not None for r in got)
+        assert [r.stored for r in got] == [r.plain for r in got]
