@@ -310,3 +310,17 @@ def test_header_names_are_not_looked_up_in_data_lines(spark, sf0001, capsys):
     feeddocs.batch_layouts(lines, TRIP_SCHEMA).where("size(missing) = 0").explain()
     scans = [x for x in capsys.readouterr().out.splitlines() if "line_no" in x and "Filter" in x]
     assert scans and not any("RatecodeID" in x for x in scans)
+
+
+def test_code_that_builds_documents_is_small_enough_to_be_compiled(spark, sf0001):
+    lines = ingest.delivered_lines(spark, sf0001)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the code is generated before a run
+    try:
+        docs = feeddocs.feed_documents(lines, TRIP_SCHEMA, feeddocs.batch_layouts(lines, TRIP_SCHEMA))
+        execution = docs._jdf.queryExecution()
+        stages = execution.debug().codegenToSeq()
+        sizes = {stages.apply(i)._1(): stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    building = [size for plan, size in sizes.items() if "split(" in plan and "Join" in plan]
+    assert building and max(building) < 8000  # the JVM interprets longer methods
