@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ import corpus_pipeline
 from tests.llm.made_texts import prose, table
 from tripdrift.llm.packing import END_OF_DOCUMENT, first_fit_decreasing, pack_documents, tokenize
 from tripdrift.llm.sharding import shard_by_bytes
+from tripdrift.llm.textblocks import text_blocks
 from tripdrift.llm.toxicity import held_out, learn_weights, score
 
 
@@ -200,3 +202,17 @@ def test_stages_take_an_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, str(tmp_path)).collect() == []
+
+
+def test_reading_texts_gives_freed_memory_back():
+    def resident() -> int:
+        with open("/proc/self/statm", encoding="ascii") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    arrays = [np.ones(10_000) for _ in range(2_000)]  # 160 MB in pieces too small to be freed on their own
+    last = arrays.pop()
+    full = resident()
+    del arrays
+    assert len(list(text_blocks(pa.array(["a text"])))) == 1
+    assert full - resident() > 100_000_000
+    assert len(last)

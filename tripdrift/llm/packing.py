@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripdrift.llm.textblocks import release_memory
 from tripdrift.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -131,6 +132,8 @@ def tokenize(documents: DataFrame, tokenizer_file: str, piece_tokens: int = SEQU
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(),) * 4 + (pa.binary(),))],
                     ["doc_id", "start", "length", "doc_tokens", "ids"])
+        encoder.words.clear()  # the worker may next run tasks of another kind
+        release_memory()
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
 

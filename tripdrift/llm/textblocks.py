@@ -12,6 +12,7 @@ taken from prefix sums, and passed through a bit mixer.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -50,6 +51,15 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return table[:n]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can.
+
+    Python workers live on after a task, and would otherwise keep what its arrays took.
+    """
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 @dataclass
 class TextBlock:
     """Texts ``first`` to ``first + len(starts) - 2`` of a batch as one run of bytes."""
@@ -63,7 +73,10 @@ class TextBlock:
 
 
 def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
-    """Cut a column of texts (null counts as empty) into blocks; a longer text stands alone."""
+    """Cut a column of texts (null counts as empty) into blocks; a longer text stands alone.
+
+    After the last one, memory that the blocks took is released.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
@@ -75,6 +88,7 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
         yield TextBlock(begin, data.slice(lo, hi - lo).to_pybytes() if hi > lo else b"",
                         offsets[begin : end + 1] - lo)
         begin = end
+    release_memory()
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdrift.llm.textblocks import mix, text_blocks, word_hashes
+from tripdrift.llm.textblocks import mix, release_memory, text_blocks, word_hashes
 from tripdrift.tables import read_table
 
 FEATURE_BITS = 20
@@ -58,32 +58,43 @@ def ftrl(examples: list[tuple[np.ndarray, int]], alpha: float = 0.5, beta: float
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
             z[at] += gradient - (np.sqrt(n[at] + gradient * gradient) - np.sqrt(n[at])) / alpha * w
             n[at] += gradient * gradient
-    w = weights(slice(None))
+    step = 1 << 16  # so that no further arrays of full length are needed
+    w = np.concatenate([weights(slice(at, at + step)) for at in range(0, len(z), step)])
     return w[:-1], float(w[-1])
 
 
+def feature_sets(labelled: DataFrame) -> DataFrame:
+    """The sorted distinct features of every ``text`` (32-bit integers) with the other columns, ``toxic`` and ``place``."""
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch["text"]):
+                found, owner = features(*word_hashes(block, SEPARATORS))
+                keys = np.unique((owner << FEATURE_BITS) | found)
+                cuts = np.searchsorted(keys >> FEATURE_BITS, np.arange(1, len(block)))
+                sets = np.split((keys & ((1 << FEATURE_BITS) - 1)).astype(np.int32), cuts)
+                part = batch.slice(block.first, len(block))
+                yield pa.RecordBatch.from_arrays(
+                    [part["toxic"], part["place"], pa.array([x.tobytes() for x in sets], pa.binary())], ["toxic", "place", "features"])
+
+    return labelled.mapInArrow(collect, "toxic int, place long, features binary")
+
+
 def train(labelled: DataFrame) -> DataFrame:
     """Learn from ``text`` and ``toxic`` (0 or 1); returns the non-zero weights as ``feature``, ``weight``.
 
-    One task reads the rows, so pass a sample of bounded size.  Feature -1 is
+    One task reads the rows' features, so pass a sample of bounded size.  Feature -1 is
     the intercept; without rows there are no weights and all scores are 0.5.
     """
     def fit(table: pa.Table) -> pa.Table:
-        order = pc.sort_indices(table, [("place", "ascending")])
-        labels, examples = table["toxic"].take(order).to_pylist(), []
-        for at in range(0, len(order), 256):  # so that no second copy of all texts is needed
-            for block in text_blocks(table["text"].take(order.slice(at, 256)).combine_chunks()):
-                found, owner = features(*word_hashes(block, SEPARATORS))
-                keys = np.unique((owner << FEATURE_BITS) | found)
-                cuts = np.searchsorted(keys >> FEATURE_BITS, np.arange(1, len(block)))
-                for each in np.split((keys & ((1 << FEATURE_BITS) - 1)).astype(np.int32), cuts):
-                    examples.append((each, labels[len(examples)]))
-        w, intercept = ftrl(examples)
+        labels, sets = table["toxic"].to_pylist(), [np.frombuffer(x.as_buffer(), np.int32) for x in table["features"]]
+        order = pc.sort_indices(table["place"]).to_pylist()
+        w, intercept = ftrl([(sets[i], labels[i]) for i in order])
+        release_memory()
         kept = np.flatnonzero(w)
         return pa.table({"feature": np.append(kept, -1), "weight": np.append(w[kept], intercept)})
 
-    return labelled.select("text", F.col("toxic").cast("int"), F.xxhash64("doc_id", "text").alias("place"), F.lit(0).alias("all")).groupBy(
-        "all").applyInArrow(fit, "feature long, weight double")
+    rows = labelled.select("text", F.col("toxic").cast("int"), F.xxhash64("doc_id", "text").alias("place"))
+    return feature_sets(rows).withColumn("all", F.lit(0)).groupBy("all").applyInArrow(fit, "feature long, weight double")
 
 
 def score(documents: DataFrame, weights: list[tuple[int, float]]) -> DataFrame:
